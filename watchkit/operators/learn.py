@@ -16,7 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchkit.functions.vectors import dot_literal, nearest_literal_center
+from watchkit.functions.vectors import dot_literal, nearest_center
 
 
 def logreg_gradient_descent(
@@ -72,7 +72,7 @@ def kmeans_assign(points: DataFrame, centers: Sequence[Sequence[float]], id_col:
 
     The centres are inlined constants, so assignment needs no shuffle.
     """
-    nearest = nearest_literal_center(F.col("features"), centers)
+    nearest = nearest_center(F.col("features"), centers)
     return points.select(
         F.col(id_col), nearest["cluster"].cast("int").alias("cluster"), nearest["distance"].alias("distance")
     )
@@ -102,7 +102,7 @@ def kmeans_train(
         rounds = 0
         while rounds < max_rounds:
             rounds += 1
-            nearest = nearest_literal_center(F.col("features"), centers)
+            nearest = nearest_center(F.col("features"), centers)
             assigned = cached.select(nearest["cluster"].alias("cluster"), "features")
             sums = assigned.groupBy("cluster").agg(
                 F.count(F.lit(1)).alias("_n"),
