@@ -286,7 +286,7 @@ def per_date_top_items(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
     return top.select("stat_date", F.col("rank").cast("int"), "item_id", "n")
 
 
-_ALL_DATES_ITEMS_CTE = r"""
+PER_DATE_ITEMS_CTE = r"""
 WITH tokens AS (
     SELECT stat_date, unnest(list_filter(string_split(coalesce(feature, ''), ' '), lambda t: t <> '')) AS token
     FROM watch_features
@@ -299,7 +299,7 @@ WITH tokens AS (
 )
 """
 
-PER_DATE_TOP_ITEMS_SQL = _ALL_DATES_ITEMS_CTE + """
+PER_DATE_TOP_ITEMS_SQL = PER_DATE_ITEMS_CTE + """
 SELECT stat_date, CAST(rank AS INTEGER) AS rank, item_id, n FROM (
     SELECT stat_date, item_id, n, row_number() OVER (PARTITION BY stat_date ORDER BY n DESC, item_id) AS rank
     FROM (SELECT stat_date, item_id, count(*) AS n FROM items GROUP BY 1, 2)
@@ -345,7 +345,7 @@ def catalog_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return cat.coverage_gaps(rows, _catalog(spark, data_dir)).select("stat_date", "item_id", "n")
 
 
-CATALOG_COVERAGE_GAPS_SQL = _ALL_DATES_ITEMS_CTE + """
+CATALOG_COVERAGE_GAPS_SQL = PER_DATE_ITEMS_CTE + """
 SELECT stat_date, item_id, count(*) AS n FROM items i
 WHERE NOT EXISTS (SELECT 1 FROM watch_catalog c WHERE c.stat_date = i.stat_date AND c.column_index = i.item_id)
 GROUP BY stat_date, item_id
@@ -637,6 +637,6 @@ def snapshot_interactions_table_write(
     return written.groupBy(F.col("stat_date").cast("int").alias("stat_date")).agg(F.count(F.lit(1)).alias("n_rows"))
 
 
-SNAPSHOT_INTERACTIONS_TABLE_WRITE_SQL = _ALL_DATES_ITEMS_CTE + (
+SNAPSHOT_INTERACTIONS_TABLE_WRITE_SQL = PER_DATE_ITEMS_CTE + (
     "SELECT stat_date, count(*) AS n_rows FROM items GROUP BY stat_date"
 )
