@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from watchkit.functions.parsing import nonempty_tokens, token_is_valid, token_item, token_weight
 from watchkit.operators.indexing import assign_row_index, checked_int, key_index_dictionary
 
-#: Row order that defines user ids: device string, then history, both
-#: ascending by code point with nulls first.
-USER_ORDER = (F.col("imei").asc_nulls_first(), F.col("feature").asc_nulls_first())
+def user_order() -> list:
+    """Row order that defines user ids: device string, then history, both
+    ascending by code point with nulls first."""
+    return [F.col("imei").asc_nulls_first(), F.col("feature").asc_nulls_first()]
 
 
 def snapshot(features: DataFrame, date: int) -> DataFrame:
@@ -36,7 +37,7 @@ def index_users(snapshot_rows: DataFrame) -> DataFrame:
     and two rows of one device are two users. Fails if an id needs more
     than 32 bits (factor models use int ids).
     """
-    indexed = assign_row_index(snapshot_rows, USER_ORDER, "_row_index")
+    indexed = assign_row_index(snapshot_rows, user_order(), "_row_index")
     cols = [c for c in snapshot_rows.columns]
     return indexed.select(*cols, checked_int(F.col("_row_index"), "user_id").alias("user_id"))
 

@@ -621,7 +621,7 @@ def snapshot_interactions_table_write(
         features = features.where(F.col("stat_date").isin([int(d) for d in dates]))
     path = output or work_path(spark, "snapshot_interactions")
     rows = features.select("imei", "feature", "stat_date")
-    order = [F.col("stat_date").asc(), *ix.USER_ORDER]
+    order = [F.col("stat_date").asc(), *ix.user_order()]
     indexed = assign_row_index(rows, order, "_g")
     starts = indexed.groupBy("stat_date").agg(F.min("_g").alias("_start"))
     users = indexed.join(F.broadcast(starts), "stat_date").withColumn(
