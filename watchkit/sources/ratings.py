@@ -63,14 +63,11 @@ def rejected_lines(classified: DataFrame) -> DataFrame:
 def strict_ratings(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Typed ratings that fail the job on the first invalid line."""
     classified = classify_rating_lines(lines, line_col)
-    checked = classified.withColumn(
-        "_ok",
-        F.when(
-            F.col("reason").isNotNull(),
-            F.raise_error(F.concat(F.lit("invalid rating line ("), F.col("reason"), F.lit("): "), F.col("line"))),
-        ),
+    failure = F.raise_error(F.concat(F.lit("invalid rating line ("), F.col("reason"), F.lit("): "), F.col("line")))
+    # The check is part of every output column, so no projection can prune it.
+    return classified.select(
+        *[F.when(F.col("reason").isNotNull(), failure).otherwise(F.col(c)).alias(c) for c in ("fromUserId", "toUserId", "rating")]
     )
-    return checked.select("fromUserId", "toUserId", "rating", "_ok").drop("_ok")
 
 
 def ratings_to_json(ratings: DataFrame) -> DataFrame:
