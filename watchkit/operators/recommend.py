@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchkit.functions.vectors import dot
+from watchkit.operators.indexing import assign_row_index
 from watchkit.runtime import bounded_broadcast
 
 
@@ -141,8 +142,9 @@ def popular_unseen(users_history: DataFrame, popularity: DataFrame, k: int = 10)
     interactions. The ranked item list has one row per item and is broadcast
     after a size check.
     """
-    ranked = popularity.where(F.col("pop") > 0).withColumn(
-        "_g", F.row_number().over(Window.orderBy(F.desc("pop"), F.asc("item_id")))
+    order = [F.desc("pop"), F.asc("item_id")]
+    ranked = assign_row_index(popularity.where(F.col("pop") > 0), order, "_g0").select(
+        "item_id", "pop", (F.col("_g0") + 1).alias("_g")
     )
     n_items = ranked.agg(F.count(F.lit(1))).first()[0]
     ranked_dim = bounded_broadcast(ranked)

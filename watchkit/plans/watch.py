@@ -244,7 +244,8 @@ def item_popularity_named(spark: SparkSession, data_dir: str, date: int = DEFAUL
     is bounded by the catalogue, not by the interactions.
     """
     counts = ix.item_counts(snapshot_interactions(spark, data_dir, date))
-    ranked = counts.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("n"), "item_id")))
+    # Ranks come from the distributed row numbering, not a single-task window.
+    ranked = assign_row_index(counts, [F.desc("n"), F.asc("item_id")], "_r").withColumn("rank", F.col("_r") + 1)
     named = cat.attach_names(ranked, cat.item_names(_catalog(spark, data_dir), date))
     return named.select("item_id", "name", "n", F.col("rank").cast("int"))
 
