@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from watchkit.runtime import read_table, work_path
 from watchkit.sources import jsontext, members, ratings
+from watchkit.sources.files import describe
 from watchkit.sources.sinks import write_table
 
 #: The member who gives the most ratings in the sample data; the default
@@ -90,8 +91,10 @@ FROM valid
 
 def rating_json_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The schema inferred from the JSON-encoded ratings, one row per field."""
-    fields = jsontext.infer_flat_schema(rating_json_reencode(spark, data_dir))
-    return jsontext.describe_schema(spark, fields)
+    texts = rating_json_reencode(spark, data_dir)
+    fields = jsontext.infer_flat_schema(texts)
+    jsontext.parse_json_texts(texts, fields).createOrReplaceTempView("rating_json")
+    return describe(spark, "rating_json")
 
 
 def most_active_raters_report(

@@ -39,6 +39,15 @@ def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "watch_catalog")
 
 
+def _snapshot_items(spark: SparkSession, data_dir: str, date: int) -> DataFrame:
+    """``item_id, weight`` of one date's valid tokens.
+
+    Item-level figures do not depend on user ids, so they skip the user
+    numbering (and its checkpoint) and parse the date's rows directly.
+    """
+    return ix.parse_interactions(ix.snapshot(_features(spark, data_dir), date), [])
+
+
 def _all_item_rows(features: DataFrame) -> DataFrame:
     """``stat_date, item_id`` per valid token of every date (no user ids needed)."""
     return ix.parse_interactions(features, ["stat_date"]).select("stat_date", "item_id")
@@ -177,7 +186,7 @@ HEAVY_USERS_SQL = SNAPSHOT_INTERACTIONS_CTE + "SELECT user_id, total FROM user_t
 
 def singleton_item_count(spark: SparkSession, data_dir: str, date: int = DEFAULT_DATE) -> DataFrame:
     """Items with exactly one interaction row."""
-    return ix.singleton_item_count(snapshot_interactions(spark, data_dir, date))
+    return ix.singleton_item_count(_snapshot_items(spark, data_dir, date))
 
 
 SINGLETON_ITEM_COUNT_SQL = SNAPSHOT_INTERACTIONS_CTE + "SELECT count(*) FILTER (WHERE n = 1) AS n FROM item_counts"
@@ -185,7 +194,7 @@ SINGLETON_ITEM_COUNT_SQL = SNAPSHOT_INTERACTIONS_CTE + "SELECT count(*) FILTER (
 
 def long_tail_items(spark: SparkSession, data_dir: str, date: int = DEFAULT_DATE, below: int = 1910) -> DataFrame:
     """Items with fewer than ``below`` rows, rarest first."""
-    return ix.long_tail_items(snapshot_interactions(spark, data_dir, date), below)
+    return ix.long_tail_items(_snapshot_items(spark, data_dir, date), below)
 
 
 LONG_TAIL_ITEMS_SQL = SNAPSHOT_INTERACTIONS_CTE + (
@@ -223,7 +232,7 @@ SELECT (SELECT count(*) FROM interactions) AS n_rows,
 
 def snapshot_top_items_named(spark: SparkSession, data_dir: str, date: int = DEFAULT_DATE, k: int = 100) -> DataFrame:
     """The k most-watched items of one date, by interaction rows, with names."""
-    counts = ix.item_counts(snapshot_interactions(spark, data_dir, date))
+    counts = ix.item_counts(_snapshot_items(spark, data_dir, date))
     top = ix.top_items(counts, k)
     named = cat.attach_names(top, cat.item_names(_catalog(spark, data_dir), date))
     return named.select(F.col("rank").cast("int"), "item_id", "name", "n")
@@ -243,7 +252,7 @@ def item_popularity_named(spark: SparkSession, data_dir: str, date: int = DEFAUL
     The ranking is one global order over the items of a date; the item count
     is bounded by the catalogue, not by the interactions.
     """
-    counts = ix.item_counts(snapshot_interactions(spark, data_dir, date))
+    counts = ix.item_counts(_snapshot_items(spark, data_dir, date))
     # Ranks come from the distributed row numbering, not a single-task window.
     ranked = assign_row_index(counts, [F.desc("n"), F.asc("item_id")], "_r").withColumn("rank", F.col("_r") + 1)
     named = cat.attach_names(ranked, cat.item_names(_catalog(spark, data_dir), date))
@@ -435,7 +444,7 @@ def approx_item_count_quantiles(
     spark: SparkSession, data_dir: str, date: int = DEFAULT_DATE, qs: Sequence[float] = (0.5, 0.9, 0.99)
 ) -> DataFrame:
     """Approximate quantiles of rows per item in one snapshot."""
-    counts = ix.item_counts(snapshot_interactions(spark, data_dir, date))
+    counts = ix.item_counts(_snapshot_items(spark, data_dir, date))
     return sketches.approx_quantiles(counts, "n", qs).select("q", F.col("value").cast("bigint"))
 
 
