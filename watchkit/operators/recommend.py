@@ -76,10 +76,21 @@ def factor_counts(user_factors: DataFrame, item_factors: DataFrame) -> DataFrame
     return users.join(items, "_one").select("n_users", "n_items")
 
 
+#: Item factor tables are broadcast up to this many rows (about 200 MB at rank 100).
+ITEM_FACTOR_BROADCAST_ROWS = 500_000
+
+
 def predict_pairs(user_factors: DataFrame, item_factors: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Add ``score`` = user·item factor dot product; pairs with an unknown id drop out."""
+    """Add ``score`` = user·item factor dot product; pairs with an unknown id drop out.
+
+    The item side (one vector per catalogue item) is broadcast after a size
+    check, so a very popular item cannot pile its rows into one join task;
+    the user side is a shuffle join on a well-spread key.
+    """
     u = user_factors.select(F.col("id").alias("user_id"), F.col("features").alias("_uf"))
-    i = item_factors.select(F.col("id").alias("item_id"), F.col("features").alias("_if"))
+    i = bounded_broadcast(
+        item_factors.select(F.col("id").alias("item_id"), F.col("features").alias("_if")), ITEM_FACTOR_BROADCAST_ROWS
+    )
     return (
         pairs.join(u, "user_id")
         .join(i, "item_id")
@@ -126,7 +137,7 @@ def popularity_scores(test: DataFrame, popularity: DataFrame) -> DataFrame:
     ``top`` is the largest popularity. The join multiplies repeated test rows.
     """
     top = popularity.agg(F.max("pop")).scalar()
-    scores = popularity.select("item_id", (F.lit(2.0) * F.col("pop") / top).alias("score"))
+    scores = bounded_broadcast(popularity.select("item_id", (F.lit(2.0) * F.col("pop") / top).alias("score")))
     pairs = test.select("user_id", "item_id").distinct().join(scores, "item_id")
     return test.join(pairs, ["user_id", "item_id"]).select("user_id", "item_id", "score", F.col("weight").alias("label"))
 

@@ -2,7 +2,9 @@
 
 Every job reads its table with the file stream source, checkpoints its
 progress in ``checkpoint`` and keeps its result in a stored table that is
-merged batch by batch (see :class:`VersionedTable`). Run with the
+merged batch by batch (see :class:`VersionedTable`; tables keyed by date
+rewrite only the dates a batch touches, see
+:class:`PartitionedVersionedTable`). Run with the
 ``availableNow`` trigger each job processes whatever has arrived and stops;
 run again with the same folders it resumes where it stopped.
 
@@ -24,7 +26,7 @@ from watchkit.plans.ratings import MOST_ACTIVE_RATERS_REPORT_SQL
 from watchkit.plans.watch import PER_DATE_ITEMS_CTE
 from watchkit.runtime import work_path
 from watchkit.sources import ratings
-from watchkit.streaming.tables import VersionedTable, read_stream, run_to_end
+from watchkit.streaming.tables import PartitionedVersionedTable, VersionedTable, read_stream, run_to_end
 
 COUNTS_BY_DATE_ITEM = "stat_date int, item_id int, n bigint"
 LATEST_FEATURES = "imei string, stat_date int, feature string, load_ts timestamp_ntz"
@@ -57,7 +59,7 @@ def _start(stream: DataFrame, handler, checkpoint: str, trigger_once: bool = Tru
 
 def run_snapshot_item_counts(
     spark: SparkSession, source: str, state: str, max_files_per_trigger: int | None = None
-) -> VersionedTable:
+) -> PartitionedVersionedTable:
     """Keep ``n`` per (stat_date, item_id): valid tokens in rows of that date.
 
     Every batch is parsed (tokens as for one snapshot), counted per key with
@@ -65,7 +67,7 @@ def run_snapshot_item_counts(
     whatever their delay.
     """
     schema = spark.read.parquet(source).schema
-    table = VersionedTable(spark, f"{state}/result", COUNTS_BY_DATE_ITEM)
+    table = PartitionedVersionedTable(spark, f"{state}/result", COUNTS_BY_DATE_ITEM)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = ix.parse_interactions(batch, ["stat_date"])
@@ -103,7 +105,7 @@ def _keep_latest(previous: DataFrame | None, updates: DataFrame) -> DataFrame:
 
 def run_latest_device_features(
     spark: SparkSession, source: str, state: str, max_files_per_trigger: int | None = None
-) -> VersionedTable:
+) -> PartitionedVersionedTable:
     """Upsert streamed histories into a table keyed by (imei, stat_date).
 
     A row replaces the stored one when its load_ts is greater, or equal with
@@ -111,7 +113,7 @@ def run_latest_device_features(
     for any batch sizes or arrival order. Rows with a null imei are skipped.
     """
     schema = spark.read.parquet(source).schema
-    table = VersionedTable(spark, f"{state}/result", LATEST_FEATURES)
+    table = PartitionedVersionedTable(spark, f"{state}/result", LATEST_FEATURES)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(F.col("imei").isNotNull()).select("imei", "stat_date", "feature", "load_ts")

@@ -94,3 +94,71 @@ def run_to_end(query: StreamingQuery) -> None:
     err = query.exception()
     if err is not None:
         raise RuntimeError(str(err))
+
+
+class PartitionedVersionedTable:
+    """A result table whose partitions are versioned separately.
+
+    Batch ``B`` writes ``{path}/batch=B/{partition}=v`` only for the
+    partition values ``v`` present in its updates, computed from the newest
+    earlier version of each of those partitions. Untouched partitions are
+    never rewritten, so the cost of a batch follows the partitions it
+    touches (for watch histories: the current date plus a few late ones),
+    not the size of the whole table. Replaying a batch rewrites the same
+    folders from the same inputs.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition: str = "stat_date"):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.partition = partition
+
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.path)
+        return jvm, root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _versions(self, before: int | None = None) -> dict[str, tuple[int, str]]:
+        """``{partition value: (batch, folder)}`` of the newest committed version."""
+        jvm, fs = self._fs()
+        root = jvm.org.apache.hadoop.fs.Path(self.path)
+        newest: dict[str, tuple[int, str]] = {}
+        if not fs.exists(root):
+            return newest
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if not name.startswith("batch="):
+                continue
+            batch = int(name.split("=", 1)[1])
+            folder = f"{self.path}/{name}"
+            if (before is not None and batch >= before) or not fs.exists(jvm.org.apache.hadoop.fs.Path(folder + "/_SUCCESS")):
+                continue
+            for part in fs.listStatus(status.getPath()):
+                pname = part.getPath().getName()
+                if pname.startswith(self.partition + "="):
+                    value = pname.split("=", 1)[1]
+                    if value not in newest or newest[value][0] < batch:
+                        newest[value] = (batch, f"{folder}/{pname}")
+        return newest
+
+    def _read(self, versions: dict[str, tuple[int, str]], values: list[str] | None = None) -> DataFrame | None:
+        paths = [p for v, (_, p) in sorted(versions.items()) if values is None or v in values]
+        if not paths:
+            return None
+        cols = [c.strip().split(" ")[0] for c in self.schema.split(",")]
+        df = self.spark.read.option("basePath", self.path).parquet(*paths)
+        return df.select(*cols).to(self.spark.createDataFrame([], self.schema).schema)
+
+    def merge(self, batch_id: int, updates: DataFrame, combine: Callable[[DataFrame | None, DataFrame], DataFrame]) -> None:
+        touched = [str(r[0]) for r in updates.select(self.partition).distinct().collect()]
+        if not touched:
+            return
+        previous = self._read(self._versions(before=batch_id), touched)
+        merged = combine(previous, updates)
+        merged.write.mode("overwrite").partitionBy(self.partition).parquet(f"{self.path}/batch={batch_id:010d}")
+
+    def latest(self) -> DataFrame:
+        """Every partition at its newest committed version."""
+        current = self._read(self._versions())
+        return current if current is not None else self.spark.createDataFrame([], self.schema)
