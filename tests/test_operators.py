@@ -221,6 +221,8 @@ def test_binary_metrics_closed_forms(spark):
     assert m.n == 10 and m.n_correct == 7
     assert m.rmse == pytest.approx(0.547723, abs=1e-6)
     assert m.auc_roc == pytest.approx(0.7) and m.auc_pr == pytest.approx(0.7)
+    old = binary_metrics(spark.createDataFrame(rows, "predicted double, label double"), pr_starts_at_one=True).first()
+    assert old.auc_pr == pytest.approx(0.775)
     only_pos = binary_metrics(spark.createDataFrame([(1.0, 1.0), (0.0, 1.0)], "predicted double, label double")).first()
     assert only_pos.auc_roc is None
     none_pred = binary_metrics(spark.createDataFrame([(0.0, 1.0), (0.0, 0.0)], "predicted double, label double")).first()

@@ -25,7 +25,9 @@ def clamp_binarize(scored: DataFrame, score: str = "score", threshold: float = 0
     )
 
 
-def binary_metrics(scored: DataFrame, predicted: str = "predicted", label: str = "label") -> DataFrame:
+def binary_metrics(
+    scored: DataFrame, predicted: str = "predicted", label: str = "label", pr_starts_at_one: bool = False
+) -> DataFrame:
     """One row ``n, n_correct, rmse, auc_roc, auc_pr`` for a 0/1 prediction.
 
     ``rmse`` and ``n_correct`` compare the prediction with the raw label.
@@ -34,7 +36,9 @@ def binary_metrics(scored: DataFrame, predicted: str = "predicted", label: str =
     PR area = r*p + (1 - r)*(p + b)/2, the trapezoids of the curves through
     the single operating point. With nothing predicted positive the point is
     taken as r = f = 1, p = b. The ROC area is null when only one class
-    occurs.
+    occurs. With ``pr_starts_at_one`` the precision-recall curve starts at
+    precision 1 instead of p (older MLlib releases), giving
+    r*(1 + p)/2 + (1 - r)*(p + b)/2.
     """
     y = F.col(label)
     p = F.col(predicted)
@@ -60,5 +64,5 @@ def binary_metrics(scored: DataFrame, predicted: str = "predicted", label: str =
         "n_correct",
         "rmse",
         F.when(one_class, F.lit(None).cast("double")).otherwise((F.lit(1.0) + r - f) / 2).alias("auc_roc"),
-        (r * prec + (F.lit(1.0) - r) * (prec + b) / 2).alias("auc_pr"),
+        (r * ((F.lit(1.0) if pr_starts_at_one else prec) + prec) / 2 + (F.lit(1.0) - r) * (prec + b) / 2).alias("auc_pr"),
     )
