@@ -38,11 +38,13 @@ def als_train(
 ) -> ALSModel:
     """Fit implicit-feedback ALS on ``user_id, item_id, weight`` rows.
 
-    Block counts default to the session's shuffle partitions. Factor values
+    Block counts default to the number of task slots (capped by the shuffle
+    partitions): each half-iteration solves one block per task. Factor values
     depend on seed and blocking, so they are compared by structure and
     held-out quality, never by value.
     """
-    parts = int(interactions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spark = interactions.sparkSession
+    parts = min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     als = ALS(
         rank=rank,
         maxIter=iterations,
