@@ -61,6 +61,8 @@ CASES = [
     (accounts.account_id_conflicts, accounts.ACCOUNT_ID_CONFLICTS_SQL),
     (logs.log_keyword_line_counts, logs.LOG_KEYWORD_LINE_COUNTS_SQL),
     (logs.log_line_count, logs.LOG_LINE_COUNT_SQL),
+    (points.labeled_points_scan, points.LABELED_POINTS_SCAN_SQL),
+    (points.point_line_quarantine, points.POINT_LINE_QUARANTINE_SQL),
     (points.feature_point_validation, points.FEATURE_POINT_VALIDATION_SQL),
     (points.kmeans_assign_points, points.KMEANS_ASSIGN_POINTS_SQL),
     (points.point_cosine_to_query, points.POINT_COSINE_TO_QUERY_SQL),
@@ -77,7 +79,7 @@ def test_job_matches_sql(spark, sf001, job, sql):
 
 
 #: Jobs whose inputs carry the odd rows (nulls, repeats, repeated keys).
-ODD_CASES = [c for c in CASES if c[0].__module__.endswith(("watch", "ratings", "accounts", "logs"))]
+ODD_CASES = [c for c in CASES if c[0].__module__.endswith(("watch", "ratings", "accounts", "logs", "points"))]
 
 
 @pytest.mark.parametrize("job,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])

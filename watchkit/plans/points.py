@@ -30,11 +30,42 @@ def labeled_points_scan(spark: SparkSession, data_dir: str, dims: int = DIMS) ->
     return pts.labeled_points(pts.classify_point_lines(_point_lines(spark, data_dir), dims))
 
 
+#: DuckDB: point lines split on runs of spaces and judged.
+POINT_LINES_CTE = r"""
+WITH t AS (
+    SELECT line,
+           CASE WHEN trim(line, ' ') = '' THEN CAST([] AS VARCHAR[])
+                ELSE regexp_split_to_array(trim(line, ' '), ' +') END AS toks
+    FROM point_lines
+), c AS (
+    SELECT line, toks,
+           CASE WHEN regexp_full_match(toks[1], '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                THEN TRY_CAST(toks[1] AS DOUBLE) END AS label,
+           list_transform(toks[2:11], lambda x: CASE WHEN regexp_full_match(x, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                THEN TRY_CAST(x AS DOUBLE) END) AS feats
+    FROM t
+), judged AS (
+    SELECT line, label, feats,
+           CASE WHEN len(toks) = 0 THEN 'empty'
+                WHEN len(toks) < 11 THEN 'fields'
+                WHEN label IS NULL OR label NOT IN (1.0, -1.0) THEN 'label'
+                WHEN list_count(feats) < 10 OR len(list_filter(feats, lambda v: isinf(v) OR isnan(v))) > 0 THEN 'value'
+           END AS reason
+    FROM c
+)
+"""
+
+LABELED_POINTS_SCAN_SQL = POINT_LINES_CTE + "SELECT label, feats AS features FROM judged WHERE reason IS NULL"
+
+
 def point_line_quarantine(spark: SparkSession, data_dir: str, dims: int = DIMS) -> DataFrame:
     """Rejected point lines with the first reason they fail."""
     return pts.rejected_points(pts.classify_point_lines(_point_lines(spark, data_dir), dims))
 
 
+POINT_LINE_QUARANTINE_SQL = POINT_LINES_CTE + "SELECT line, reason FROM judged WHERE reason IS NOT NULL"
+
+
 def logreg_gradient_descent(
     spark: SparkSession,
     data_dir: str,
