@@ -30,16 +30,22 @@ def assign_row_index(
     """Add ``index_col``: each row's 0-based position under ``order_by``.
 
     Every row gets its own number, repeated rows included; rows that tie in
-    the ordering get adjacent numbers in an unspecified order, so the result
-    is repeatable whenever ties are identical rows. The index is a bigint.
+    the ordering get adjacent numbers in input order, so the result is
+    repeatable whenever ties are identical rows. Ties are spread over range
+    partitions like any other rows, so a hot key does not fill one task.
+    The index is a bigint.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     part_id = F.spark_partition_id()
+    # A unique tie-breaker lets the range partitioner split even one key that
+    # holds a large share of the rows; tied rows keep adjacent numbers.
+    order = [*order_by, F.col("_tie")]
     ranged = (
-        df.repartitionByRange(parts, *order_by)
-        .sortWithinPartitions(*order_by)
+        df.withColumn("_tie", F.monotonically_increasing_id())
+        .repartitionByRange(parts, *order)
+        .sortWithinPartitions(*order)
         .withColumn("_part", part_id)
         .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(part_id.cast("bigint"), 33))
         .checkpoint(eager=True)
