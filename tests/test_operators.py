@@ -319,3 +319,34 @@ def test_als_recovers_planted_groups(spark):
         per_user.setdefault(r.user_id, []).append(r.score)
     assert all(s == sorted(s, reverse=True) for s in per_user.values())
     assert not math.isnan(recs[0].score)
+
+
+def test_refilled_recommendations_match_brute_force(spark):
+    # Users see from 1 to 29 of 30 items, so their depth tiers differ; one
+    # user has seen all items but two; history also names an item the model
+    # does not know (99) and holds a repeated row.
+    rng = np.random.default_rng(7)
+    train = [(u, i, float(rng.integers(1, 4))) for u in range(12) for i in range(30) if i <= 2 * u + 1 and i % 7 != u % 7]
+    train += [(11, i, 1.0) for i in range(28)] + [(3, 2, 1.0), (5, 28, 2.0), (6, 29, 1.0)]
+    history_only = [(0, 99, 1.0), (1, 5, 1.0), (2, 29, 1.0)]
+    inter = spark.createDataFrame(train, "user_id int, item_id int, weight double")
+    history = spark.createDataFrame(train + history_only, "user_id int, item_id int, weight double")
+    model = recommend.als_train(inter, rank=3, iterations=5, reg=0.05, seed=1, user_blocks=2, item_blocks=3)
+    k = 4
+    got = recommend.recommend_unseen_refilled(model, history, k).collect()
+
+    users = {r.id: np.array(r.features) for r in model.userFactors.collect()}
+    items = {r.id: np.array(r.features) for r in model.itemFactors.collect()}
+    seen = {}
+    for u, i, _ in train + history_only:
+        seen.setdefault(u, set()).add(i)
+    expected = {}
+    for u, uf in users.items():
+        scored = sorted(((-float(uf @ f), i) for i, f in items.items() if i not in seen.get(u, set())))
+        expected[u] = [i for _, i in scored[:k]]
+    by_user = {}
+    for r in sorted(got, key=lambda r: (r.user_id, r.rank)):
+        by_user.setdefault(r.user_id, []).append(r.item_id)
+    assert by_user == {u: v for u, v in expected.items() if v}
+    assert len(by_user[11]) == 2
+    assert all(len(v) == k for u, v in by_user.items() if u != 11)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from watchkit.functions.vectors import dot
 from watchkit.operators.indexing import assign_row_index
-from watchkit.runtime import bounded_broadcast
+from watchkit.runtime import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 
 
 def pair_weights(interactions: DataFrame) -> DataFrame:
@@ -110,11 +110,66 @@ def recommend_top_k(model: ALSModel, k: int = 10, users: DataFrame | None = None
     descending, then item id ascending.
     """
     recs = model.recommendForAllUsers(k) if users is None else model.recommendForUserSubset(users, k)
-    flat = recs.select(F.col("user_id").cast("int").alias("user_id"), F.explode("recommendations").alias("r")).select(
+    flat = _explode_recommendations(recs)
+    w = Window.partitionBy("user_id").orderBy(F.desc("score"), F.asc("item_id"))
+    return flat.withColumn("rank", F.row_number().over(w)).select("user_id", "rank", "item_id", "score")
+
+
+def _explode_recommendations(recs: DataFrame) -> DataFrame:
+    return recs.select(F.col("user_id").cast("int").alias("user_id"), F.explode("recommendations").alias("r")).select(
         "user_id", F.col("r.item_id").cast("int").alias("item_id"), F.col("r.rating").cast("double").alias("score")
     )
+
+
+def recommend_unseen_refilled(
+    model: ALSModel, history: DataFrame, k: int = 10, users: DataFrame | None = None, growth: int = 4
+) -> DataFrame:
+    """``user_id, rank, item_id, score``: each user's k best items among those not in ``history``.
+
+    Unlike dropping seen items from a fixed top k, every user gets k items
+    whenever the model knows k items the user has not seen. A user who has
+    seen m of the model's items finds the answer among the model's top
+    ``k + m``. Users are put in depth tiers ``k * growth**t`` (the smallest
+    tier holding ``k + m``), and each tier is one blocked top-k pass over its
+    users, so no user-by-item product is built and a user's candidates are
+    fewer than ``growth * (k + m)``: the work is linear in users plus
+    interactions, and exact. There are at most ``log(items / k) / log(growth) + 1``
+    tiers, each one Spark job. Ranks follow score descending, then item id
+    ascending.
+    """
+    item_ids = model.itemFactors.select(F.col("id").cast("int").alias("item_id"))
+    n_items = item_ids.count()
+    seen = history.select("user_id", "item_id").distinct()
+    # Only seen items the model can recommend push a user's answer deeper.
+    known = seen.join(F.broadcast(item_ids) if n_items <= DEFAULT_BROADCAST_ROWS else item_ids, "item_id")
+    m = known.groupBy("user_id").agg(F.count(F.lit(1)).alias("_m"))
+    targets = (
+        model.userFactors.select(F.col("id").cast("int").alias("user_id"))
+        if users is None
+        else users.select(F.col("user_id").cast("int")).distinct()
+    )
+    need = F.lit(k) + F.coalesce(F.col("_m"), F.lit(0))
+    tier = F.greatest(F.lit(0), F.ceil(F.log(float(growth), need / F.lit(k)) - F.lit(1e-9))).cast("int")
+    tiers = targets.join(m, "user_id", "left").select("user_id", tier.alias("_tier")).checkpoint(eager=True)
+    # Bounded by log(items / k) / log(growth) + 1 distinct values.
+    levels = sorted(int(r[0]) for r in tiers.select("_tier").distinct().collect())
+    passes = [
+        model.recommendForUserSubset(tiers.where(F.col("_tier") == t).select("user_id"), min(k * growth**t, n_items))
+        for t in levels
+        if n_items > 0
+    ]
+    if not passes:
+        return targets.sparkSession.createDataFrame([], "user_id int, rank int, item_id int, score double")
+    candidates = passes[0]
+    for more in passes[1:]:
+        candidates = candidates.unionByName(more)
+    unseen = _explode_recommendations(candidates).join(seen, ["user_id", "item_id"], "left_anti")
     w = Window.partitionBy("user_id").orderBy(F.desc("score"), F.asc("item_id"))
-    return flat.withColumn("rank", F.row_number().over(w)).select("user_id", "rank", "item_id", "score")
+    return (
+        unseen.withColumn("rank", F.row_number().over(w))
+        .where(F.col("rank") <= k)
+        .select("user_id", F.col("rank").cast("int").alias("rank"), "item_id", "score")
+    )
 
 
 def drop_seen(recommendations: DataFrame, history: DataFrame) -> DataFrame:
