@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from watchkit.runtime import read_table, work_path
 from watchkit.sources import jsontext, members, ratings
-from watchkit.sources.files import describe
+from watchkit.sources.files import describe, gzip_text_lines
 from watchkit.sources.sinks import write_table
 
 #: The member who gives the most ratings in the sample data; the default
@@ -68,6 +68,17 @@ def rating_csv_typed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 RATING_CSV_TYPED_SCAN_SQL = RATING_FIELDS_CTE + "SELECT fromUserId, toUserId, rating FROM valid"
 
 
+def rating_files_typed_scan(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
+    """Valid ratings from rating line files at ``path``, plain or gzip-compressed.
+
+    Spark picks the codec from the file extension. A gzip file cannot be
+    split, so each is read whole by one task; the lines are spread over
+    ``partitions`` tasks (default: the shuffle partitions) before they are
+    parsed, so one large archive does not leave the rest of the job serial.
+    """
+    return ratings.typed_ratings(ratings.classify_rating_lines(gzip_text_lines(spark, path, partitions)))
+
+
 def rating_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected rating lines, exactly as stored, with the first reason they fail."""
     return ratings.rejected_lines(_classified_ratings(spark, data_dir))

@@ -22,6 +22,7 @@ from watchkit.operators.evaluate import binary_metrics, clamp_binarize
 from watchkit.operators.recommend import item_popularity, popular_unseen, popularity_scores
 from watchkit.operators.split import holdout_split as split_rows
 from watchkit.runtime import read_table, work_path
+from watchkit.sources.files import catalog_snapshot
 from watchkit.sources.sinks import write_partitioned_by_date, write_table
 
 DEFAULT_DATE = 20260314
@@ -373,6 +374,20 @@ FROM watch_catalog GROUP BY stat_date, column_index HAVING count(*) >= 2
 """
 
 
+def catalog_table_snapshot(
+    spark: SparkSession,
+    table: str,
+    date: int = DEFAULT_DATE,
+    columns: Sequence[str] = ("column_index", "name", "code"),
+) -> DataFrame:
+    """Chosen columns of one date of an item catalogue kept as a catalog table.
+
+    The table is partitioned by stat_date, so the date filter prunes the
+    scan to that date's files; only the chosen columns are read.
+    """
+    return catalog_snapshot(spark, table, list(columns), date)
+
+
 def catalog_current_names(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the daily catalogue snapshots, date by date, into one stored dictionary.
 

@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from watchkit.sources.sinks import cluster_for_partitioned_write
+
 
 def text_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row ``line`` per text line of the files at ``path``."""
@@ -40,9 +42,17 @@ def json_records(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.json(path)
 
 
-def save_partitioned_table(df: DataFrame, table: str, partition: str = "stat_date") -> None:
-    """Store ``df`` as a catalog table partitioned by ``partition``; fails if it exists."""
-    df.write.mode("errorifexists").partitionBy(partition).saveAsTable(table)
+def save_partitioned_table(df: DataFrame, table: str, partition: str = "stat_date", path: str | None = None) -> None:
+    """Store ``df`` as a catalog table partitioned by ``partition``; fails if it exists.
+
+    With ``path`` the table's files live there (an external table) instead
+    of the session's warehouse folder. Rows are clustered first, so each
+    partition value is written by a bounded number of tasks and files.
+    """
+    writer = cluster_for_partitioned_write(df, partition).write.mode("errorifexists").partitionBy(partition)
+    if path is not None:
+        writer = writer.option("path", path)
+    writer.saveAsTable(table)
 
 
 def catalog_snapshot(
