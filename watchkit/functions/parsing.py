@@ -78,13 +78,16 @@ def as_int(text: Column) -> Column:
     return F.when(text.rlike(INTEGER_PATTERN), text.try_cast("int"))
 
 
+def _finite(value: Column) -> Column:
+    # Spark orders NaN above every number, so this one test rejects NaN too.
+    return F.when(F.abs(value) < F.lit(float("inf")), value)
+
+
 def as_finite_decimal(text: Column) -> Column:
     """``text`` as a double when it is a plain finite decimal, else null."""
-    value = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
-    return F.when(~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)
+    return _finite(F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double")))
 
 
 def as_finite_number(text: Column) -> Column:
     """``text`` as a double when it is a finite number (exponent allowed)."""
-    value = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
-    return F.when(~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)
+    return _finite(F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double")))

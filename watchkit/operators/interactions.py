@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from watchkit.functions.parsing import nonempty_tokens, token_is_valid, token_item, token_weight
 from watchkit.operators.indexing import assign_row_index, checked_int, key_index_dictionary
 
+
 def user_order() -> list:
     """Row order that defines user ids: device string, then history, both
     ascending by code point with nulls first."""

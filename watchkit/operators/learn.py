@@ -16,7 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchkit.functions.vectors import dot_literal, nearest_center
+from watchkit.functions.vectors import dot_literal, literal_vector, nearest_center
 
 
 def logreg_gradient_descent(
@@ -41,7 +41,11 @@ def logreg_gradient_descent(
             y = F.col("label")
             margin = y * dot_literal(F.col("features"), w)
             coef = (F.lit(1.0) / (F.lit(1.0) + F.exp(-margin)) - F.lit(1.0)) * y
-            grads = cached.agg(*[F.sum(coef * F.get(F.col("features"), i)).alias(f"g{i}") for i in range(dims)]).first()
+            # The per-point factor is projected first, so it is computed once per point.
+            scaled = cached.select(coef.alias("_coef"), "features")
+            grads = scaled.agg(
+                *[F.sum(F.col("_coef") * F.get(F.col("features"), i)).alias(f"g{i}") for i in range(dims)]
+            ).first()
             w = [w[i] - step * (grads[f"g{i}"] or 0.0) for i in range(dims)]
     finally:
         cached.unpersist()
@@ -50,7 +54,9 @@ def logreg_gradient_descent(
 
 def weights_table(spark: SparkSession, weights: Sequence[float], value_col: str = "weight") -> DataFrame:
     """``dim, value_col`` rows of a small model vector."""
-    return spark.createDataFrame([(i, float(v)) for i, v in enumerate(weights)], f"dim int, {value_col} double")
+    vec = literal_vector(weights)
+    dim = F.col("id").cast("int")
+    return spark.range(len(weights)).select(dim.alias("dim"), F.get(vec, dim).alias(value_col))
 
 
 def kmeans_initial_centers(points: DataFrame, k: int, id_col: str = "point_id") -> list[list[float]]:
@@ -123,8 +129,14 @@ def kmeans_train(
 
 def centers_table(spark: SparkSession, centers: Sequence[Sequence[float]]) -> DataFrame:
     """``cluster, dim, value`` rows, clusters from 1."""
-    rows = [(c + 1, d, float(v)) for c, center in enumerate(centers) for d, v in enumerate(center)]
-    return spark.createDataFrame(rows, "cluster int, dim int, value double")
+    dims = len(centers[0]) if centers else 0
+    flat = literal_vector([v for center in centers for v in center])
+    i = F.col("id").cast("int")
+    return spark.range(len(centers) * dims).select(
+        (F.floor(i / F.lit(dims)).cast("int") + F.lit(1)).alias("cluster"),
+        F.pmod(i, F.lit(dims)).alias("dim"),
+        F.get(flat, i).alias("value"),
+    )
 
 
 def cluster_sizes(points: DataFrame, centers: Sequence[Sequence[float]], id_col: str = "point_id") -> DataFrame:

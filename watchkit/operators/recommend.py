@@ -26,6 +26,10 @@ def pair_weights(interactions: DataFrame) -> DataFrame:
     return interactions.groupBy("user_id", "item_id").agg(F.sum("weight").alias("weight"))
 
 
+#: Upper bound on ALS user and item blocks (block pairs per round grow quadratically).
+MAX_ALS_BLOCKS = 400
+
+
 def als_train(
     interactions: DataFrame,
     rank: int = 100,
@@ -38,13 +42,17 @@ def als_train(
 ) -> ALSModel:
     """Fit implicit-feedback ALS on ``user_id, item_id, weight`` rows.
 
-    Block counts default to the number of task slots (capped by the shuffle
-    partitions): each half-iteration solves one block per task. Factor values
-    depend on seed and blocking, so they are compared by structure and
-    held-out quality, never by value.
+    Block counts default to the number of task slots, capped by the shuffle
+    partitions and by ``MAX_ALS_BLOCKS``: each half-iteration solves one
+    block per task, and every user block exchanges factors with every item
+    block, so the messages per round grow with the square of the block
+    count. Factor values depend on seed and blocking, so they are compared
+    by structure and held-out quality, never by value.
     """
     spark = interactions.sparkSession
-    parts = min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    parts = min(
+        spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_ALS_BLOCKS
+    )
     als = ALS(
         rank=rank,
         maxIter=iterations,

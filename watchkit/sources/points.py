@@ -22,22 +22,24 @@ def classify_point_lines(lines: DataFrame, dims: int = 10, line_col: str = "line
     -1), 'value' (a kept feature is not a finite number). Tokens after the
     first ``dims + 1`` are ignored.
     """
-    toks = _tokens(F.col(line_col))
-    label = as_finite_number(F.get(toks, 0))
-    feats = F.transform(F.slice(toks, 2, dims), as_finite_number)
-    bad_value = F.exists(feats, lambda v: v.isNull())
+    # Each stage names its result, and Spark keeps stages apart when merging
+    # them would repeat the work, so every line is split and every number
+    # parsed exactly once.
+    split = lines.select(F.col(line_col).alias("line"), _tokens(F.col(line_col)).alias("_toks"))
+    parsed = split.select(
+        "line",
+        F.size("_toks").alias("_n"),
+        as_finite_number(F.get(F.col("_toks"), 0)).alias("label"),
+        F.transform(F.slice(F.col("_toks"), 2, dims), as_finite_number).alias("features"),
+    )
+    label = F.col("label")
     reason = (
-        F.when(F.size(toks) == 0, F.lit("empty"))
-        .when(F.size(toks) < dims + 1, F.lit("fields"))
+        F.when(F.col("_n") == 0, F.lit("empty"))
+        .when(F.col("_n") < dims + 1, F.lit("fields"))
         .when(label.isNull() | ~label.isin(1.0, -1.0), F.lit("label"))
-        .when(bad_value, F.lit("value"))
-    )
-    return lines.select(
-        F.col(line_col).alias("line"),
-        label.alias("label"),
-        feats.alias("features"),
-        reason.alias("reason"),
+        .when(F.exists("features", lambda v: v.isNull()), F.lit("value"))
     )
+    return parsed.select("line", "label", "features", reason.alias("reason"))
 
 
 def labeled_points(classified: DataFrame) -> DataFrame:
