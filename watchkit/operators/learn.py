@@ -19,6 +19,18 @@ from pyspark.sql import functions as F
 from watchkit.functions.vectors import dot_literal, literal_vector, nearest_center
 
 
+def _cache_spread(points: DataFrame) -> DataFrame:
+    """Persist ``points`` spread over at least as many partitions as task slots.
+
+    Every round rereads the cached points, so a small input stored in one
+    file would otherwise keep each round on a single core. Larger inputs
+    keep their partitioning (no extra shuffle).
+    """
+    slots = points.sparkSession.sparkContext.defaultParallelism
+    spread = points.repartition(slots) if points.rdd.getNumPartitions() < slots else points
+    return spread.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def logreg_gradient_descent(
     points: DataFrame,
     dims: int = 10,
@@ -35,7 +47,7 @@ def logreg_gradient_descent(
     w = [0.0] * dims if initial is None else [float(v) for v in initial]
     if len(w) != dims:
         raise ValueError("initial weights must have one value per dimension")
-    cached = points.select("label", "features").persist(StorageLevel.MEMORY_AND_DISK)
+    cached = _cache_spread(points.select("label", "features"))
     try:
         for _ in range(iterations):
             y = F.col("label")
@@ -102,7 +114,7 @@ def kmeans_train(
     extra: each task pre-aggregates its points per cluster before the
     shuffle, so a hot cluster sends one partial sum per task.
     """
-    cached = points.select(id_col, "features").persist(StorageLevel.MEMORY_AND_DISK)
+    cached = _cache_spread(points.select(id_col, "features"))
     try:
         centers = [list(c) for c in (initial or kmeans_initial_centers(cached, k, id_col))]
         rounds = 0
