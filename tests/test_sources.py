@@ -9,7 +9,8 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from watchkit.operators import transforms
-from watchkit.sources import files, ratings
+from watchkit.plans import ratings as plans_ratings
+from watchkit.sources import files, ratings, sinks
 
 
 def test_text_and_gzip_round_trip(spark, scratch):
@@ -73,3 +74,24 @@ def test_sql_views_projection_preview_and_udf(spark):
     assert got.columns == ["id", "sales_plus_one"]
     assert sorted((r.id, r.sales_plus_one) for r in got.collect()) == [(1, 3.0), (2, None)]
     assert got.where(F.col("sales_plus_one").isNull()).count() == 1
+
+
+def test_rating_files_scan_reads_gzip_lines_like_the_table(spark, scratch):
+    # Made-up rating lines for the test: valid, padded, short and non-numeric ones.
+    lines = ["1,2,7", " 3 , 4 ,7.5\r", "5,6,8,web", "", "a,2,3", "1,2,", "9,9,1e3"]
+    with gzip.open(os.path.join(scratch, "ratings.csv.gz"), "wt") as fh:
+        fh.write("\n".join(lines) + "\n")
+    got = sorted(tuple(r) for r in plans_ratings.rating_files_typed_scan(spark, scratch, 4).collect())
+    table = spark.createDataFrame([(x,) for x in lines], "line string")
+    expected = sorted(tuple(r) for r in ratings.typed_ratings(ratings.classify_rating_lines(table)).collect())
+    assert got == expected == [(1, 2, 7.0), (3, 4, 7.5), (5, 6, 8.0)]
+
+
+def test_partitioned_write_spreads_one_date_over_tasks(spark, scratch):
+    one_date = spark.range(4000).select(F.col("id").alias("item_id"), F.lit(20260314).alias("stat_date"))
+    spread = sinks.cluster_for_partitioned_write(one_date, "stat_date", spread=8)
+    sizes = [n for n in spread.groupBy(F.spark_partition_id()).count().toPandas()["count"]]
+    assert sum(sizes) == 4000 and len(sizes) >= 4 and max(sizes) < 4000 / 2
+    path = os.path.join(scratch, "external")
+    files.save_partitioned_table(one_date, f"spread_{os.path.basename(scratch).replace('-', '_')}", path=path)
+    assert os.listdir(os.path.join(path, "stat_date=20260314"))
