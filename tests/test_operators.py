@@ -350,3 +350,14 @@ def test_refilled_recommendations_match_brute_force(spark):
     assert by_user == {u: v for u, v in expected.items() if v}
     assert len(by_user[11]) == 2
     assert all(len(v) == k for u, v in by_user.items() if u != 11)
+
+
+def test_top_k_similar_can_leave_out_the_query(spark):
+    vecs = spark.createDataFrame(
+        [(1, [1.0, 0.0]), (2, [2.0, 0.1]), (3, [0.0, 1.0]), (4, [0.0, 0.0]), (5, [1.0, 0.0])], "id int, features array<double>"
+    )
+    sims = similarity.cosine_to_query(vecs, 1)
+    kept = [r.id for r in similarity.top_k_similar(sims, 3).collect()]
+    dropped = similarity.top_k_similar(sims, 3, exclude=1).collect()
+    assert kept == [1, 5, 2]
+    assert [r.id for r in dropped] == [5, 2, 3] and [r.rank for r in dropped] == [1, 2, 3]

@@ -24,12 +24,14 @@ def cosine_to_query(vectors: DataFrame, query_id, id_col: str = "id", vec_col: s
     )
 
 
-def top_k_similar(similarities: DataFrame, k: int = 10, id_col: str = "id") -> DataFrame:
+def top_k_similar(similarities: DataFrame, k: int = 10, id_col: str = "id", exclude=None) -> DataFrame:
     """``rank, id_col, similarity`` of the k most similar, nulls last, ties by smaller id.
 
-    The query itself is kept. ``orderBy(...).limit(k)`` plans as a top-k
-    without a full sort.
+    The query itself is kept unless its id is passed as ``exclude``.
+    ``orderBy(...).limit(k)`` plans as a top-k without a full sort.
     """
+    if exclude is not None:
+        similarities = similarities.where(F.col(id_col) != F.lit(exclude))
     top = similarities.orderBy(F.desc_nulls_last("similarity"), F.asc(id_col)).limit(k)
     w = Window.orderBy(F.desc_nulls_last("similarity"), F.asc(id_col))
     return top.select(F.row_number().over(w).cast("int").alias("rank"), id_col, "similarity")

@@ -188,6 +188,11 @@ FROM v, q
 """
 
 
-def point_similar_top_k(spark: SparkSession, data_dir: str, query: int | None = None, k: int = 10) -> DataFrame:
-    """The k points most similar in cosine to ``query`` (itself included)."""
-    return top_k_similar(point_cosine_to_query(spark, data_dir, query), k, "point_id")
+def point_similar_top_k(
+    spark: SparkSession, data_dir: str, query: int | None = None, k: int = 10, include_query: bool = True
+) -> DataFrame:
+    """The k points most similar in cosine to ``query`` (itself included unless ``include_query`` is false)."""
+    points = _valid_points(spark, data_dir)
+    q = _default_query(points) if query is None else query
+    sims = cosine_to_query(points, q, "point_id", "features")
+    return top_k_similar(sims, k, "point_id", None if include_query else q)
