@@ -16,7 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchkit.functions.vectors import dot_literal, literal_vector, nearest_center
+from watchkit.functions.vectors import dot_literal, literal_vector
 
 
 def _cache_spread(points: DataFrame) -> DataFrame:
@@ -85,15 +85,48 @@ def kmeans_initial_centers(points: DataFrame, k: int, id_col: str = "point_id")
     return [[float(v) for v in r["features"]] for r in chosen]
 
 
+def _sql_double(v: float) -> str:
+    return f"{v!r}D" if math.isfinite(v) else f"double('{v}')"
+
+
+def coordinate_columns(points: DataFrame, dims: int, keep: Sequence[str] = (), features_col: str = "features") -> DataFrame:
+    """``keep`` columns plus ``_x0 .. _x{dims-1}``: the feature array as plain double columns."""
+    return points.select(
+        *keep, *[F.get(F.col(features_col), i).cast("double").alias(f"_x{i}") for i in range(dims)]
+    )
+
+
+def nearest_center_columns(coords: DataFrame, centers: Sequence[Sequence[float]], dims: int) -> DataFrame:
+    """Add ``cluster`` (1-based, lowest on ties) and ``distance`` (squared) to rows of ``_x*`` columns.
+
+    Distances are plain arithmetic on double columns with the centres as
+    constants, so they run in generated code (array lambdas would be
+    interpreted row by row). Each distance is a named column and the
+    minimum is picked in a later step, so each is computed once. Ties go to
+    the lower cluster number, as does an all-NaN row. The generated code
+    changes with the centres, so a training loop compiles once per round: a
+    fixed cost that large inputs repay many times over.
+    """
+    keep = list(coords.columns)
+    dists = []
+    for c, center in enumerate(centers):
+        terms = " + ".join(f"(_x{i} - ({_sql_double(float(center[i]))})) * (_x{i} - ({_sql_double(float(center[i]))}))" for i in range(dims))
+        dists.append(f"{terms} AS _d{c + 1}")
+    names = [f"_d{c + 1}" for c in range(len(centers))]
+    with_d = coords.selectExpr(*keep, *dists)
+    with_min = with_d.selectExpr(*keep, *names, f"least({', '.join(names)}) AS distance")
+    pick = "CASE " + " ".join(f"WHEN {d} = distance THEN {c + 1}" for c, d in enumerate(names)) + " END"
+    return with_min.selectExpr(*keep, f"CAST({pick} AS INT) AS cluster", "distance")
+
+
 def kmeans_assign(points: DataFrame, centers: Sequence[Sequence[float]], id_col: str = "point_id") -> DataFrame:
     """``id_col, cluster, distance`` for the nearest centre (1-based, lowest on ties).
 
-    The centres are inlined constants, so assignment needs no shuffle.
+    The centres are constants in the expressions, so assignment needs no shuffle.
     """
-    nearest = nearest_center(F.col("features"), centers)
-    return points.select(
-        F.col(id_col), nearest["cluster"].cast("int").alias("cluster"), nearest["distance"].alias("distance")
-    )
+    dims = len(centers[0]) if centers else 0
+    coords = coordinate_columns(points, dims, keep=[id_col])
+    return nearest_center_columns(coords, centers, dims).select(id_col, "cluster", "distance")
 
 
 def kmeans_train(
@@ -114,17 +147,16 @@ def kmeans_train(
     extra: each task pre-aggregates its points per cluster before the
     shuffle, so a hot cluster sends one partial sum per task.
     """
-    cached = _cache_spread(points.select(id_col, "features"))
+    centers = [list(c) for c in (initial or kmeans_initial_centers(points, k, id_col))]
+    cached = _cache_spread(coordinate_columns(points, dims))
+    xs = [f"_x{i}" for i in range(dims)]
     try:
-        centers = [list(c) for c in (initial or kmeans_initial_centers(cached, k, id_col))]
         rounds = 0
         while rounds < max_rounds:
             rounds += 1
-            nearest = nearest_center(F.col("features"), centers)
-            assigned = cached.select(nearest["cluster"].alias("cluster"), "features")
+            assigned = nearest_center_columns(cached, centers, dims)
             sums = assigned.groupBy("cluster").agg(
-                F.count(F.lit(1)).alias("_n"),
-                *[F.sum(F.get(F.col("features"), i)).alias(f"s{i}") for i in range(dims)],
+                F.count(F.lit(1)).alias("_n"), *[F.sum(x).alias(f"s{i}") for i, x in enumerate(xs)]
             ).collect()
             new = [list(c) for c in centers]
             for r in sums:
