@@ -157,6 +157,27 @@ def test_recommender_laws(spark, sf0001):
     assert report.n == recommender.predict_heldout_scores(spark, sf0001).count()
 
 
+def test_refilled_recommendations_extend_the_survivors(spark, sf0001):
+    refilled = recommender.recommend_top_k_refilled(spark, sf0001).collect()
+    survivors = recommender.watch_snapshot_recommendations(spark, sf0001).collect()
+    snap = recommender.load_snapshot(spark, sf0001)
+    seen = {(r.user_id, r.item_id) for r in snap.rows.select("user_id", "item_id").collect()}
+    assert not any((r.user_id, r.item_id) in seen for r in refilled)
+    lists = {}
+    for r in sorted(refilled, key=lambda r: (r.user_id, r.rank)):
+        lists.setdefault(r.user_id, []).append(r)
+    for rows in lists.values():
+        assert [r.rank for r in rows] == list(range(1, len(rows) + 1)) and len(rows) <= 10
+        assert all(a.score >= b.score - 1e-6 for a, b in zip(rows, rows[1:]))
+    kept = {}
+    for r in sorted(survivors, key=lambda r: (r.user_id, r.rank)):
+        kept.setdefault(r.user_id, []).append(r.item_id)
+    # Items that survive the drop after a plain top k are the best unseen
+    # items, so they open the refilled list in the same order.
+    for user, items in kept.items():
+        assert [r.item_id for r in lists[user][: len(items)]] == items
+
+
 def test_similarity_queries_include_the_query(spark, sf0001):
     items = recommender.similar_items_to_item(spark, sf0001).collect()
     assert items[0].rank == 1 and items[0].similarity == pytest.approx(1.0, abs=1e-6)
