@@ -71,17 +71,24 @@ def weights_table(spark: SparkSession, weights: Sequence[float], value_col: str
     return spark.range(len(weights)).select(dim.alias("dim"), F.get(vec, dim).alias(value_col))
 
 
-def kmeans_initial_centers(points: DataFrame, k: int, id_col: str = "point_id") -> list[list[float]]:
+def kmeans_initial_centers(
+    points: DataFrame, k: int, id_col: str = "point_id", coords: Sequence[str] | None = None
+) -> list[list[float]]:
     """The first ``k`` distinct coordinate vectors in ascending point id order.
 
     Each distinct vector is represented by its smallest point id (one
     grouped aggregation), and the k smallest of those are taken without a
-    full sort. Fails when fewer than k distinct vectors exist.
+    full sort. Vectors are read from ``features``, or from the double
+    columns ``coords`` when given. Fails when fewer than k distinct vectors
+    exist.
     """
-    firsts = points.groupBy("features").agg(F.min(id_col).alias("_first"))
+    keys = list(coords) if coords else ["features"]
+    firsts = points.groupBy(*keys).agg(F.min(id_col).alias("_first"))
     chosen = firsts.orderBy("_first").limit(k).collect()
     if len(chosen) < k:
         raise ValueError(f"k-means needs {k} distinct points, found {len(chosen)}")
+    if coords:
+        return [[float(r[c]) for c in coords] for r in chosen]
     return [[float(v) for v in r["features"]] for r in chosen]
 
 
@@ -110,7 +117,8 @@ def nearest_center_columns(coords: DataFrame, centers: Sequence[Sequence[float]]
     keep = list(coords.columns)
     dists = []
     for c, center in enumerate(centers):
-        terms = " + ".join(f"(_x{i} - ({_sql_double(float(center[i]))})) * (_x{i} - ({_sql_double(float(center[i]))}))" for i in range(dims))
+        values = [_sql_double(float(v)) for v in center]
+        terms = " + ".join(f"(_x{i} - ({v})) * (_x{i} - ({v}))" for i, v in enumerate(values))
         dists.append(f"{terms} AS _d{c + 1}")
     names = [f"_d{c + 1}" for c in range(len(centers))]
     with_d = coords.selectExpr(*keep, *dists)
@@ -147,10 +155,11 @@ def kmeans_train(
     extra: each task pre-aggregates its points per cluster before the
     shuffle, so a hot cluster sends one partial sum per task.
     """
-    centers = [list(c) for c in (initial or kmeans_initial_centers(points, k, id_col))]
-    cached = _cache_spread(coordinate_columns(points, dims))
+    cached = _cache_spread(coordinate_columns(points, dims, keep=[id_col]))
     xs = [f"_x{i}" for i in range(dims)]
     try:
+        seeds = initial if initial is not None else kmeans_initial_centers(cached, k, id_col, xs)
+        centers = [list(c) for c in seeds]
         rounds = 0
         while rounds < max_rounds:
             rounds += 1
