@@ -264,7 +264,10 @@ def test_kmeans_seeds_skip_repeated_vectors_and_need_k(spark):
         learn.kmeans_initial_centers(pts, 4)
 
 
-def test_kmeans_matches_numpy(spark):
+@pytest.mark.parametrize("lambda_rounds_below", [learn.LAMBDA_ROUNDS_MAX_POINTS, 0])
+def test_kmeans_matches_numpy(spark, monkeypatch, lambda_rounds_below):
+    # Both per-round strategies: array lambdas (small inputs) and generated arithmetic.
+    monkeypatch.setattr(learn, "LAMBDA_ROUNDS_MAX_POINTS", lambda_rounds_below)
     rng = np.random.default_rng(11)
     x = np.concatenate([rng.normal(c, 1.0, size=(60, 2)) for c in (0, 8, 16)])
     pts = spark.createDataFrame([(i, [float(a), float(b)]) for i, (a, b) in enumerate(x)], "point_id int, features array<double>")
@@ -361,3 +364,17 @@ def test_top_k_similar_can_leave_out_the_query(spark):
     dropped = similarity.top_k_similar(sims, 3, exclude=1).collect()
     assert kept == [1, 5, 2]
     assert [r.id for r in dropped] == [5, 2, 3] and [r.rank for r in dropped] == [1, 2, 3]
+
+
+def test_nearest_centre_paths_agree(spark):
+    # Made-up points: exact ties between centres, a point on a centre, negatives and large values.
+    pts = [(1, [0.0, 0.0]), (2, [1.0, 1.0]), (3, [2.0, 0.0]), (4, [-3.5, 1e6]), (5, [0.5, 0.5]), (6, [1.0, 0.0])]
+    centers = [[0.0, 0.0], [2.0, 0.0], [1.0, 1.0]]
+    df = spark.createDataFrame(pts, "point_id int, features array<double>")
+    coords = learn.coordinate_columns(df, 2, keep=["point_id"])
+    by_lambdas = sorted(tuple(r) for r in learn.nearest_center_lambdas(coords, centers, 2).collect())
+    by_columns = sorted(tuple(r) for r in learn.nearest_center_columns(coords, centers, 2).collect())
+    assert by_lambdas == by_columns
+    clusters = {r[0]: r[-2] for r in by_columns}
+    assert clusters[1] == 1 and clusters[3] == 2 and clusters[2] == 3
+    assert clusters[6] == 1  # equally far from centres 1, 2 and 3: the lowest number wins
