@@ -229,13 +229,18 @@ def test_binary_metrics_closed_forms(spark):
     assert none_pred.auc_roc == pytest.approx(0.5) and none_pred.auc_pr == pytest.approx(0.5)
 
 
-def test_logreg_rounds(spark):
+@pytest.mark.parametrize("lambda_rounds_below", [learn.LAMBDA_ROUNDS_MAX_POINTS, 0])
+def test_logreg_rounds(spark, monkeypatch, lambda_rounds_below):
+    monkeypatch.setattr(learn, "LAMBDA_ROUNDS_MAX_POINTS", lambda_rounds_below)
     pts = spark.createDataFrame([(1.0, [1.0, 2.0]), (-1.0, [-1.0, 0.0])], "label double, features array<double>")
     assert learn.logreg_gradient_descent(pts, dims=2, iterations=1) == pytest.approx([1.0, 1.0])
     assert learn.logreg_gradient_descent(pts, dims=2, iterations=2) == pytest.approx([1.316367, 1.094852], abs=1e-6)
 
 
-def test_logreg_matches_numpy(spark):
+@pytest.mark.parametrize("lambda_rounds_below", [learn.LAMBDA_ROUNDS_MAX_POINTS, 0])
+def test_logreg_matches_numpy(spark, monkeypatch, lambda_rounds_below):
+    # Both per-round strategies: array lambdas (small inputs) and generated arithmetic.
+    monkeypatch.setattr(learn, "LAMBDA_ROUNDS_MAX_POINTS", lambda_rounds_below)
     rng = np.random.default_rng(7)
     y = np.where(rng.random(300) < 0.5, -1.0, 1.0)
     x = rng.normal(0.7 * y[:, None], 1.0, size=(300, 3))

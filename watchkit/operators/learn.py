@@ -19,6 +19,15 @@ from pyspark.sql import functions as F
 from watchkit.functions.vectors import dot_literal, literal_vector, nearest_center
 
 
+#: Below this many points a training round is dominated by planning and
+#: compiling rather than by arithmetic, so rounds use array lambdas, whose
+#: expression stays the same from round to round; above it they use plain
+#: arithmetic with the model as constants, which runs in generated code but
+#: compiles anew each round. Measured k-means crossover on 8 cores: about
+#: 60,000 points.
+LAMBDA_ROUNDS_MAX_POINTS = 100_000
+
+
 def _cache_spread(points: DataFrame) -> DataFrame:
     """Persist ``points`` spread over at least as many partitions as task slots.
 
@@ -47,17 +56,22 @@ def logreg_gradient_descent(
     w = [0.0] * dims if initial is None else [float(v) for v in initial]
     if len(w) != dims:
         raise ValueError("initial weights must have one value per dimension")
-    cached = _cache_spread(points.select("label", "features"))
+    cached = _cache_spread(coordinate_columns(points, dims, keep=["label"]))
+    xs = [f"_x{i}" for i in range(dims)]
+    generated = cached.count() >= LAMBDA_ROUNDS_MAX_POINTS
     try:
         for _ in range(iterations):
-            y = F.col("label")
-            margin = y * dot_literal(F.col("features"), w)
-            coef = (F.lit(1.0) / (F.lit(1.0) + F.exp(-margin)) - F.lit(1.0)) * y
-            # The per-point factor is projected first, so it is computed once per point.
-            scaled = cached.select(coef.alias("_coef"), "features")
-            grads = scaled.agg(
-                *[F.sum(F.col("_coef") * F.get(F.col("features"), i)).alias(f"g{i}") for i in range(dims)]
-            ).first()
+            if generated:
+                dot_sql = " + ".join(f"{x} * ({_sql_double(v)})" for x, v in zip(xs, w))
+                coef_sql = f"(1.0D / (1.0D + exp(-(label * ({dot_sql})))) - 1.0D) * label"
+                scaled = cached.selectExpr(f"{coef_sql} AS _coef", *xs)
+            else:
+                y = F.col("label")
+                margin = y * dot_literal(F.array(*[F.col(x) for x in xs]), w)
+                coef = (F.lit(1.0) / (F.lit(1.0) + F.exp(-margin)) - F.lit(1.0)) * y
+                # The per-point factor is projected first, so it is computed once per point.
+                scaled = cached.select(coef.alias("_coef"), *xs)
+            grads = scaled.agg(*[F.sum(F.col("_coef") * F.col(x)).alias(f"g{i}") for i, x in enumerate(xs)]).first()
             w = [w[i] - step * (grads[f"g{i}"] or 0.0) for i in range(dims)]
     finally:
         cached.unpersist()
@@ -143,14 +157,6 @@ def nearest_center_lambdas(coords: DataFrame, centers: Sequence[Sequence[float]]
     )
 
 
-#: Below this many points a k-means round is dominated by planning and
-#: compiling rather than by arithmetic, so rounds use
-#: :func:`nearest_center_lambdas`; above it they use generated arithmetic
-#: (:func:`nearest_center_columns`). Measured crossover on 8 cores: about
-#: 60,000 points.
-LAMBDA_ROUNDS_MAX_POINTS = 100_000
-
-
 def kmeans_assign(points: DataFrame, centers: Sequence[Sequence[float]], id_col: str = "point_id") -> DataFrame:
     """``id_col, cluster, distance`` for the nearest centre (1-based, lowest on ties).
 
