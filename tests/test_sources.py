@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from watchkit.operators import transforms
 from watchkit.plans import ratings as plans_ratings
+from watchkit.plans import watch
 from watchkit.sources import files, ratings, sinks
 
 
@@ -56,6 +57,8 @@ def test_catalog_table_snapshot_prunes_partitions(spark, scratch):
     assert [tuple(r) for r in snap.collect()] == [("b", 2)]
     plan = snap._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "20260302" in plan
+    latest = watch.catalog_table_snapshot(spark, name, 20260302)
+    assert latest.columns == ["column_index", "name", "code"] and [tuple(r) for r in latest.collect()] == [(2, "b", "V2")]
 
 
 def test_sql_views_projection_preview_and_udf(spark):
