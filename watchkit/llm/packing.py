@@ -23,7 +23,7 @@ from watchkit.runtime import read_table
 SEQUENCE_TOKENS = 1024
 END_ID = 2
 #: Pieces of one length that are numbered together in one group.
-NUMBERED_TOGETHER = 100_000
+NUMBERED_TOGETHER = 10_000
 
 
 def complements(gap: int, left: np.ndarray) -> Iterator[tuple[int, ...]]:
