@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from watchkit.llm.components import connected
 from watchkit.llm.hashing import mix
+from watchkit.llm.membership import key_filter, matching, possible, without
 from watchkit.llm.shingles import shingle_sets
 from watchkit.llm.storage import stored
 from watchkit.runtime import read_table
@@ -36,13 +37,19 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
 
 
+def set_print(shingles: np.ndarray) -> int:
+    """A 64-bit fingerprint of a whole set."""
+    size = np.array([len(shingles)], np.uint64)
+    return int(mix(size + mix(shingles).sum(dtype=np.uint64)).view(np.int64)[0])
+
+
 def set_profiles(words: int):
     """A task that describes each text's shingle set and names shingles frequent in a batch."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [s for _, s in shingle_sets(batch.column("text"), words)]
-            prints = [int(mix(np.array([len(s)], np.uint64) + mix(s).sum(dtype=np.uint64)).view(np.int64)[0]) for s in sets]
+            prints = [set_print(s) for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
@@ -71,23 +78,27 @@ def set_profiles(words: int):
     return profile
 
 
-def index_entries(frequent, words: int, percent: int):
-    """A task that lists each set under the shingles that a similar set must share one of."""
+def index_entries(frequent, words: int, percent: int, shared=None):
+    """A task that lists each set under the shingles that a similar set must share one of.
+
+    With ``shared``, a filter of shingles that several sets are listed under,
+    entries under other shingles are left out.
+    """
 
     def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, counts = frequent.value
         for batch in batches:
-            sets, ids = [], []
-            for row, s in shingle_sets(batch.column("text"), words):
-                if not len(s):
-                    continue
-                place = np.minimum(np.searchsorted(known, s), len(known) - 1)
-                rank = np.where(known[place] == s, counts[place], 0)
-                listed = len(s) - -(-percent * len(s) // 100) + 1
-                sets.append(s[np.lexsort((s, rank))[:listed]].view(np.int64))
-                ids.append(np.full(listed, batch.column("set_id")[row].as_py()))
-            if sets:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in (sets, ids)], ["shingle", "set_id"])
+            entries: dict[int, np.ndarray] = {}
+            for _, s in shingle_sets(batch.column("text"), words):
+                if len(s) and (name := set_print(s)) not in entries:
+                    place = np.minimum(np.searchsorted(known, s), len(known) - 1)
+                    rank = np.where(known[place] == s, counts[place], 0)
+                    listed = s[np.lexsort((s, rank))[: len(s) - -(-percent * len(s) // 100) + 1]].view(np.int64)
+                    entries[name] = listed if shared is None else listed[possible(shared.value, listed)]
+            if entries:
+                ids = np.repeat(np.array(list(entries), np.int64), [len(e) for e in entries.values()])
+                columns = [pa.array(np.concatenate(list(entries.values()))), pa.array(ids)]
+                yield pa.RecordBatch.from_arrays(columns, ["shingle", "set_id"])
 
     return enter
 
@@ -124,7 +135,7 @@ def verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words: int, per
             found = [s.view(np.int64) for _, s in shingle_sets(batch.column("text"), words)]
             yield pa.RecordBatch.from_arrays([batch.column("set_id"), pa.array(found, pa.list_(pa.int64()))], ["set_id", "shingles"])
 
-    texts = docs.select("doc_id", "text").join(needed, "doc_id").select("set_id", "text")
+    texts = matching(docs.select("doc_id", "text"), stored(needed, "compared_documents")).select("set_id", "text")
     full = stored(texts.mapInArrow(shingle, "set_id long, shingles array<long>").dropDuplicates(["set_id"]), "compared_sets")
     one, two = (full.select(F.col("set_id").alias(k), F.col("shingles").alias(f"s_{k}")) for k in "ab")
     shared = F.size(F.array_intersect("s_a", "s_b"))
@@ -157,10 +168,14 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     order = np.argsort(known)
     shared = spark.sparkContext.broadcast((known[order], np.append(frequent["n"].to_numpy(np.int64), 0)[order]))
 
-    keyed = docs.join(sets.select("doc_id", "set_id"), "doc_id")
-    entries = keyed.select("text", "set_id").mapInArrow(index_entries(shared, words, percent), "shingle long, set_id long")
+    texts = docs.where("doc_id is not null").select("text")
+    entries = texts.mapInArrow(index_entries(shared, words, percent), "shingle long, set_id long")
     lists = entries.groupBy("shingle").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("last")).where("hub < last")
-    met = stored(entries.join(lists.select("shingle", "hub"), "shingle"), "shingle_lists")
+    lists = stored(lists.select("shingle", "hub"), "shared_shingles")
+    entries = texts.mapInArrow(
+        index_entries(shared, words, percent, key_filter(lists.select("shingle"))), "shingle long, set_id long"
+    )
+    met = stored(entries.join(lists, "shingle").distinct(), "shingle_lists")
 
     to_hub = compared(met.where("set_id <> hub").select(F.col("set_id").alias("a"), F.col("hub").alias("b")).distinct(), sets, percent)
     to_hub = stored(to_hub, "hub_distances")
@@ -194,7 +209,7 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
 def drop_similar(docs: DataFrame) -> DataFrame:
     """Keep the document with the smallest id of each group of similar ones, unchanged."""
     groups = similar_groups(docs)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti")
+    return without(docs, stored(groups.where("doc_id <> component_id").select("doc_id"), "similar_documents"))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
