@@ -18,10 +18,9 @@ BITS = 1 << 26
 
 def key_filter(keys: DataFrame) -> Broadcast:
     """Build the filter from the 64-bit hashes in the only column of ``keys``."""
-    spark, key = keys.sparkSession, F.col(keys.columns[0])
-    bit = key.bitwiseAND(F.lit(BITS - 1))
-    words = keys.groupBy(F.shiftright(bit, 6).alias("word")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast({keys.columns[0]} & 63 as int))")).alias("bits")
+    spark, bit = keys.sparkSession, F.col("key").bitwiseAND(F.lit(BITS - 1))
+    words = keys.toDF("key").groupBy(F.shiftright(bit, 6).alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(key & 63 as int))")).alias("bits")
     )
     found = words.toPandas()
     bitmap = np.zeros(BITS // 64, np.int64)
