@@ -6,8 +6,11 @@ It never rejects a key of the table; some others pass, so the join follows.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,12 +25,20 @@ def key_filter(keys: DataFrame) -> Broadcast:
     words = keys.toDF("key").groupBy(F.shiftright(bit, 6).alias("word")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(key & 63 as int))")).alias("bits")
     )
-    found = words.toPandas()
     bitmap = np.zeros(BITS // 64, np.int64)
-    bitmap[found["word"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
+    for row in words.mapInArrow(packed_words, "words binary, bits binary").toLocalIterator():
+        bitmap[np.frombuffer(row["words"], np.int32)] = np.frombuffer(row["bits"], np.int64)
     return spark.sparkContext.broadcast(bitmap)
 
 
+def packed_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch of numbered words as two byte strings, which the driver reads without rows."""
+    for batch in batches:
+        words, bits = batch.column("word").to_numpy().astype(np.int32), batch.column("bits").to_numpy()
+        columns = [pa.array([words.tobytes()], pa.binary()), pa.array([bits.tobytes()], pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, ["words", "bits"])
+
+
 def possible(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Which of the signed 64-bit hashes may be in the table."""
     bit = keys & (BITS - 1)

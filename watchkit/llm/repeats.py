@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from watchkit.llm.hashing import mix, prefix_hashes, span_hashes
 from watchkit.llm.membership import key_filter, may_hold, possible
-from watchkit.llm.storage import stored, text_blocks
+from watchkit.llm.storage import BLOCK_BYTES, stored, text_blocks
 from watchkit.llm.suffixes import sort_families
 from watchkit.runtime import read_table
 
@@ -159,11 +159,21 @@ def surrounding_bytes(wanted):
 
 
 def shared_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sort the suffixes of each family and give the strings that are not their first occurrence."""
-    table = pa.Table.from_batches(list(batches)) if (batches := list(batches)) else None
-    if table is None or not table.num_rows:
+    """Find, in whole families, the strings that are not their first occurrence."""
+    held = list(batches)
+    if not held:
         return
-    table = table.combine_chunks().to_batches()[0]
+    table = pa.Table.from_batches(held)
+    parts = 1 + table.nbytes // BLOCK_BYTES
+    part = table.column("family").to_numpy().view(np.uint64) % np.uint64(parts)
+    for i in range(parts):
+        rows = table.take(pa.array(np.flatnonzero(part == i)))
+        if rows.num_rows:
+            yield record(["doc_id", "start", "end"], later_occurrences(rows))
+
+
+def later_occurrences(table: pa.Table) -> list[np.ndarray]:
+    """Sort the suffixes of each family and give the spans of all but the first of equal strings."""
     family, doc, start, before = (table.column(c).to_numpy() for c in ("family", "doc_id", "start", "before"))
     data = np.frombuffer(b"".join(table.column("bytes").to_pylist()), np.uint8)
     sizes = pc.binary_length(table.column("bytes")).to_numpy().astype(np.int64)
@@ -180,7 +190,7 @@ def shared_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     group, doc, start = group[ranked], doc[ranked], start[ranked]
     first = np.maximum.accumulate(np.where(np.append(True, group[1:] != group[:-1]), np.arange(len(group)), 0))
     later = (doc != doc[first]) | (start != start[first])
-    yield record(["doc_id", "start", "end"], list(merged_spans(doc[later], start[later], start[later] + LENGTH)))
+    return list(merged_spans(doc[later], start[later], start[later] + LENGTH))
 
 
 def repeated_spans(docs: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from watchkit.runtime import work_path
 
 #: Bytes of text a task turns into number arrays at a time (a longer text forms a block alone).
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
