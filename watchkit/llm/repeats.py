@@ -14,10 +14,12 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from watchkit.llm.hashing import mix, prefix_hashes, span_hashes
 from watchkit.llm.membership import key_filter, may_hold, possible
@@ -233,9 +235,8 @@ def cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 end = max(end, stop)
             rows.append((removed, runs, b"".join(kept) + data[end:]))
         removed, runs, kept = zip(*rows) if rows else ((), (), ())
-        names = [n for n in batch.schema.names if n not in ("text", "spans")]
         columns = [pa.array(removed, pa.int64()), pa.array(runs, pa.int64()), pa.array(kept, pa.binary())]
-        yield record([*names, "n_removed", "n_spans", "kept"], [*(batch.column(n) for n in names), *columns])
+        yield record(["row", "n_removed", "n_spans", "kept"], [batch.column("row"), *columns])
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -243,25 +244,37 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 
     A byte goes if a string of 100 bytes around it also starts earlier, in a
     document with a smaller ``doc_id`` or earlier in the same one. Returns
-    ``doc_id, n_bytes, n_removed, n_spans, kept``, with ``kept`` the remaining
-    bytes. Null texts are empty; rows without a ``doc_id`` keep their text and
-    are compared with nothing; rows with the same ``doc_id`` are one document.
+    ``row`` (all columns but the text), ``n_removed, n_spans, kept``, with
+    ``kept`` the remaining bytes. Null texts are empty; rows without a
+    ``doc_id`` keep their text and are compared with nothing; rows with the
+    same ``doc_id`` are one document.
     """
-    docs = docs.select("doc_id", "text")
-    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
     spans = stored(repeated_spans(docs), "repeated_spans").groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     spans = stored(spans, "document_spans")
     affected = may_hold(key_filter(spans.select(F.xxhash64("doc_id"))), F.xxhash64("doc_id"))
-    whole = docs.where(~affected).select(
-        "doc_id", size, F.lit(0).cast("long").alias("n_removed"), F.lit(0).cast("long").alias("n_spans"),
-        F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("kept"),
-    )
-    matched = docs.where(affected).join(spans, "doc_id", "left").select("doc_id", size, "text", "spans")
-    shape = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
+    carried = docs.select("doc_id", "text", F.struct(*(c for c in docs.columns if c != "text")).alias("row"))
+    none = F.lit(0).cast("long")
+    text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
+    whole = carried.where(~affected).select("row", none.alias("n_removed"), none.alias("n_spans"), text.alias("kept"))
+    shape = StructType([carried.schema["row"]]).add("n_removed", "long").add("n_spans", "long").add("kept", "binary")
+    matched = carried.where(affected).join(spans, "doc_id", "left").select("row", "text", "spans")
     return whole.union(matched.mapInArrow(cut_spans, shape))
 
 
+def readable(kept: pd.Series) -> pd.Series:
+    """Bytes as text; a character that lost some of its bytes goes as a whole."""
+    return kept.map(lambda b: b.decode("utf-8", "ignore"))
+
+
+def cut_repeats(docs: DataFrame) -> DataFrame:
+    """All documents with repeated passages taken out of their texts."""
+    kept = without_repeats(docs).select("row.*", F.pandas_udf(readable, "string")("kept").alias("_kept"))
+    return kept.select(*(F.col("_kept").alias("text") if c == "text" else F.col(c) for c in docs.columns))
+
+
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document repeats earlier text, and the checksum of the rest."""
-    kept = without_repeats(read_table(spark, data_dir, "documents"))
-    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    docs = read_table(spark, data_dir, "documents")
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
+    kept = without_repeats(docs.select("doc_id", "text", size))
+    return kept.select("row.*", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
