@@ -31,8 +31,8 @@ END_OF_TEXT = np.uint64(0x5A17)
 #: Restaurants are numbered: contexts of two bytes, then of one, then the root.
 PAIRS, SINGLES = 1 << 16, 1 << 8
 ROOT = PAIRS + SINGLES
-DOCUMENTS_PER_GROUP = 10_000
-FEWEST_GROUPS = 16
+DOCUMENTS_PER_GROUP = 6_000
+FEWEST_GROUPS = 24
 
 
 def occurrences(groups: int, training_only: bool):
