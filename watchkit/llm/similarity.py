@@ -89,6 +89,7 @@ def index_entries(frequent, words: int, percent: int, shared=None):
         known, counts = frequent.value
         for batch in batches:
             entries: dict[int, np.ndarray] = {}
+            places: dict[int, np.ndarray] = {}
             sizes: dict[int, int] = {}
             for _, s in shingle_sets(batch.column("text"), words):
                 if len(s) and (name := set_print(s)) not in entries:
@@ -96,12 +97,14 @@ def index_entries(frequent, words: int, percent: int, shared=None):
                     rank = np.where(known[place] == s, counts[place], 0)
                     listed = s[np.lexsort((s, rank))[: len(s) - -(-percent * len(s) // 100) + 1]].view(np.int64)
                     sizes[name] = len(s)
-                    entries[name] = listed if shared is None else listed[possible(shared.value, listed)]
+                    places[name] = np.arange(len(listed)) if shared is None else np.flatnonzero(possible(shared.value, listed))
+                    entries[name] = listed[places[name]]
             if entries:
                 listed = [len(e) for e in entries.values()]
                 ids, n = (np.repeat(np.array(x, np.int64), listed) for x in (list(entries), list(sizes.values())))
-                columns = [pa.array(x) for x in (np.concatenate(list(entries.values())), ids, n)]
-                yield pa.RecordBatch.from_arrays(columns, ["shingle", "set_id", "n"])
+                shingle, place = (np.concatenate(list(x.values())) for x in (entries, places))
+                columns = [pa.array(x) for x in (shingle, ids, n - place)]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(n)], ["shingle", "set_id", "rest", "n"])
 
     return enter
 
@@ -172,11 +175,11 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     shared = spark.sparkContext.broadcast((known[order], np.append(frequent["n"].to_numpy(np.int64), 0)[order]))
 
     texts = docs.where("doc_id is not null").select("text")
-    entries = texts.mapInArrow(index_entries(shared, words, percent), "shingle long, set_id long, n long")
+    entries = texts.mapInArrow(index_entries(shared, words, percent), "shingle long, set_id long, rest long, n long")
     lists = entries.groupBy("shingle").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("last")).where("hub < last")
     lists = stored(lists.select("shingle", "hub"), "shared_shingles")
     entries = texts.mapInArrow(
-        index_entries(shared, words, percent, key_filter(lists.select("shingle"))), "shingle long, set_id long, n long"
+        index_entries(shared, words, percent, key_filter(lists.select("shingle"))), "shingle long, set_id long, rest long, n long"
     )
     met = stored(entries.join(lists, "shingle").distinct(), "shingle_lists")
 
@@ -191,10 +194,12 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
         F.col("a").alias("set_id"), F.col("b").alias("hub"), F.coalesce("linked", F.lit(False)).alias("linked"), near.alias("near")
     )
     grouped = met.join(seen, ["set_id", "hub"]).join(groups.withColumnRenamed("id", "set_id"), "set_id", "left")
-    grouped = grouped.select("shingle", "set_id", "n", "linked", "near", F.coalesce("component", "set_id").alias("component"))
+    grouped = grouped.select("shingle", "set_id", "n", "rest", "linked", "near", F.coalesce("component", "set_id").alias("component"))
     one, two = (grouped.select("shingle", *(F.col(c).alias(f"{c}_{k}") for c in grouped.columns[1:])) for k in "ab")
     open_pairs = one.where("not linked_a").join(two, "shingle").where(
-        f"component_a <> component_b and 100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b) and (("
+        "component_a <> component_b and "
+        # In the list of their first common shingle, two sets share at most what follows it in both.
+        f"{100 + percent} * least(rest_a, rest_b) >= {percent} * (n_a + n_b) and (("
         "not linked_b and set_id_a < set_id_b) or (linked_b and near_a))"
     )
     open_pairs = open_pairs.select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")).distinct()
