@@ -215,7 +215,8 @@ def partial_scores(shared):
                 n = np.bincount(place, minlength=len(ids))
                 sums = [np.bincount(place, x, len(ids)) for x in (seen[word[of]] > 0, base[word[of]], values[of])]
                 some, start = np.flatnonzero(n), start + len(place)
-                columns = [ids[some], held[some], n[some], sums[0][some].astype(np.int64), sums[1][some], sums[2][some]]
+                known, by_count, by_model = (x[some] for x in sums)
+                columns = [ids[some], held[some], n[some], known.astype(np.int64), by_count.astype(float), by_model.astype(float)]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
 
     return score
