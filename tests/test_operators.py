@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+from watchkit.functions.parsing import token_is_valid
 from watchkit.operators import catalog as cat
 from watchkit.operators import interactions as ix
 from watchkit.operators import learn, recommend, similarity, stats
@@ -229,18 +230,14 @@ def test_binary_metrics_closed_forms(spark):
     assert none_pred.auc_roc == pytest.approx(0.5) and none_pred.auc_pr == pytest.approx(0.5)
 
 
-@pytest.mark.parametrize("lambda_rounds_below", [learn.LAMBDA_ROUNDS_MAX_POINTS, 0])
-def test_logreg_rounds(spark, monkeypatch, lambda_rounds_below):
-    monkeypatch.setattr(learn, "LAMBDA_ROUNDS_MAX_POINTS", lambda_rounds_below)
+def test_logreg_rounds(spark):
     pts = spark.createDataFrame([(1.0, [1.0, 2.0]), (-1.0, [-1.0, 0.0])], "label double, features array<double>")
     assert learn.logreg_gradient_descent(pts, dims=2, iterations=1) == pytest.approx([1.0, 1.0])
     assert learn.logreg_gradient_descent(pts, dims=2, iterations=2) == pytest.approx([1.316367, 1.094852], abs=1e-6)
 
 
-@pytest.mark.parametrize("lambda_rounds_below", [learn.LAMBDA_ROUNDS_MAX_POINTS, 0])
-def test_logreg_matches_numpy(spark, monkeypatch, lambda_rounds_below):
+def test_logreg_matches_numpy(spark):
     # Both per-round strategies: array lambdas (small inputs) and generated arithmetic.
-    monkeypatch.setattr(learn, "LAMBDA_ROUNDS_MAX_POINTS", lambda_rounds_below)
     rng = np.random.default_rng(7)
     y = np.where(rng.random(300) < 0.5, -1.0, 1.0)
     x = rng.normal(0.7 * y[:, None], 1.0, size=(300, 3))
@@ -269,10 +266,8 @@ def test_kmeans_seeds_skip_repeated_vectors_and_need_k(spark):
         learn.kmeans_initial_centers(pts, 4)
 
 
-@pytest.mark.parametrize("lambda_rounds_below", [learn.LAMBDA_ROUNDS_MAX_POINTS, 0])
-def test_kmeans_matches_numpy(spark, monkeypatch, lambda_rounds_below):
+def test_kmeans_matches_numpy(spark):
     # Both per-round strategies: array lambdas (small inputs) and generated arithmetic.
-    monkeypatch.setattr(learn, "LAMBDA_ROUNDS_MAX_POINTS", lambda_rounds_below)
     rng = np.random.default_rng(11)
     x = np.concatenate([rng.normal(c, 1.0, size=(60, 2)) for c in (0, 8, 16)])
     pts = spark.createDataFrame([(i, [float(a), float(b)]) for i, (a, b) in enumerate(x)], "point_id int, features array<double>")
@@ -371,15 +366,39 @@ def test_top_k_similar_can_leave_out_the_query(spark):
     assert [r.id for r in dropped] == [5, 2, 3] and [r.rank for r in dropped] == [1, 2, 3]
 
 
-def test_nearest_centre_paths_agree(spark):
+def test_nearest_centre_and_ties(spark):
     # Made-up points: exact ties between centres, a point on a centre, negatives and large values.
     pts = [(1, [0.0, 0.0]), (2, [1.0, 1.0]), (3, [2.0, 0.0]), (4, [-3.5, 1e6]), (5, [0.5, 0.5]), (6, [1.0, 0.0])]
     centers = [[0.0, 0.0], [2.0, 0.0], [1.0, 1.0]]
     df = spark.createDataFrame(pts, "point_id int, features array<double>")
     coords = learn.coordinate_columns(df, 2, keep=["point_id"])
-    by_lambdas = sorted(tuple(r) for r in learn.nearest_center_lambdas(coords, centers, 2).collect())
     by_columns = sorted(tuple(r) for r in learn.nearest_center_columns(coords, centers, 2).collect())
-    assert by_lambdas == by_columns
     clusters = {r[0]: r[-2] for r in by_columns}
     assert clusters[1] == 1 and clusters[3] == 2 and clusters[2] == 3
     assert clusters[6] == 1  # equally far from centres 1, 2 and 3: the lowest number wins
+
+
+def test_strict_ratings_fail_under_count(spark):
+    lines = spark.createDataFrame([("1,2,3",), ("bad",), ("4,5,6",)], "line string")
+    with pytest.raises(Exception, match="invalid rating line"):
+        ratings.strict_ratings(lines).count()
+
+
+def test_tokens_and_numbers_do_not_end_in_line_breaks(spark):
+    tokens = spark.createDataFrame([("5:1",), ("5:1\r",), ("6:2\n",)], "t string")
+    assert [r[0] for r in tokens.select(token_is_valid(F.col("t"))).collect()] == [True, False, False]
+
+
+def test_large_whole_ratings_have_no_fraction_in_json(spark):
+    rows = spark.createDataFrame([(1, 2, 1e15), (1, 2, 7.5)], "fromUserId long, toUserId long, rating double")
+    texts = [r.json for r in ratings.ratings_to_json(rows).collect()]
+    assert texts == ['{"fromUserId":1,"toUserId":2,"rating":1000000000000000}', '{"fromUserId":1,"toUserId":2,"rating":7.5}']
+
+
+def test_recommendations_tied_at_the_last_rank_keep_the_smaller_items(spark):
+    # 40 items with the same watchers get the same factors, and so the same scores.
+    rows = [(u, i, 1.0) for u in range(8) for i in range(100, 140)]
+    model = recommend.als_train(spark.createDataFrame(rows, "user_id int, item_id int, weight double"), rank=4, iterations=2)
+    items = recommend.recommend_top_k(model, 10).where("user_id = 3").orderBy("rank").collect()
+    assert len({r["score"] for r in items}) == 1
+    assert [r["item_id"] for r in items] == list(range(100, 110))

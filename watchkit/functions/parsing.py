@@ -12,17 +12,17 @@ from pyspark.sql import functions as F
 
 #: A watch-history token: digits, a colon, then a decimal weight with an
 #: optional sign and an optional fraction, e.g. ``305:2`` or ``17:1.5``.
-TOKEN_PATTERN = r"^[0-9]+:[+-]?[0-9]+(\.[0-9]+)?$"
+TOKEN_PATTERN = r"^[0-9]+:[+-]?[0-9]+(\.[0-9]+)?\z"
 
 #: An optionally signed integer.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 #: A plain decimal number: optional sign, digits with an optional fraction,
 #: or a bare fraction (``7``, ``7.5``, ``-0.25``, ``.5``).
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 #: A number in the forms used by labelled point files, exponent allowed.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 INT32_MAX = 2147483647
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchkit.runtime import bounded_broadcast
 
 
 def item_names(catalog: DataFrame, date: int) -> DataFrame:
@@ -32,7 +31,7 @@ def attach_names(df: DataFrame, names: DataFrame, item_col: str = "item_id") ->
     The row count never changes because ``names`` has one row per index.
     The dictionary is broadcast after a size check.
     """
-    dim = bounded_broadcast(names.select(F.col("column_index").alias("_ix"), "name"))
+    dim = names.select(F.col("column_index").alias("_ix"), "name")
     return df.join(dim, F.col(item_col).cast("bigint") == F.col("_ix"), "left").drop("_ix")
 
 

@@ -16,16 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchkit.functions.vectors import dot_literal, literal_vector, nearest_center
-
-
-#: Below this many points a training round is dominated by planning and
-#: compiling rather than by arithmetic, so rounds use array lambdas, whose
-#: expression stays the same from round to round; above it they use plain
-#: arithmetic with the model as constants, which runs in generated code but
-#: compiles anew each round. Measured k-means crossover on 8 cores: about
-#: 60,000 points.
-LAMBDA_ROUNDS_MAX_POINTS = 100_000
+from watchkit.functions.vectors import literal_vector
 
 
 def _cache_spread(points: DataFrame) -> DataFrame:
@@ -58,19 +49,12 @@ def logreg_gradient_descent(
         raise ValueError("initial weights must have one value per dimension")
     cached = _cache_spread(coordinate_columns(points, dims, keep=["label"]))
     xs = [f"_x{i}" for i in range(dims)]
-    generated = cached.count() >= LAMBDA_ROUNDS_MAX_POINTS
     try:
         for _ in range(iterations):
-            if generated:
-                dot_sql = " + ".join(f"{x} * ({_sql_double(v)})" for x, v in zip(xs, w))
-                coef_sql = f"(1.0D / (1.0D + exp(-(label * ({dot_sql})))) - 1.0D) * label"
-                scaled = cached.selectExpr(f"{coef_sql} AS _coef", *xs)
-            else:
-                y = F.col("label")
-                margin = y * dot_literal(F.array(*[F.col(x) for x in xs]), w)
-                coef = (F.lit(1.0) / (F.lit(1.0) + F.exp(-margin)) - F.lit(1.0)) * y
-                # The per-point factor is projected first, so it is computed once per point.
-                scaled = cached.select(coef.alias("_coef"), *xs)
+            dot_sql = " + ".join(f"{x} * ({_sql_double(v)})" for x, v in zip(xs, w))
+            coef_sql = f"(1.0D / (1.0D + exp(-(label * ({dot_sql})))) - 1.0D) * label"
+            # The per-point factor is projected first, so it is computed once per point.
+            scaled = cached.selectExpr(f"{coef_sql} AS _coef", *xs)
             grads = scaled.agg(*[F.sum(F.col("_coef") * F.col(x)).alias(f"g{i}") for i, x in enumerate(xs)]).first()
             w = [w[i] - step * (grads[f"g{i}"] or 0.0) for i in range(dims)]
     finally:
@@ -141,22 +125,6 @@ def nearest_center_columns(coords: DataFrame, centers: Sequence[Sequence[float]]
     return with_min.selectExpr(*keep, f"CAST({pick} AS INT) AS cluster", "distance")
 
 
-def nearest_center_lambdas(coords: DataFrame, centers: Sequence[Sequence[float]], dims: int) -> DataFrame:
-    """The same columns as :func:`nearest_center_columns`, computed with array lambdas.
-
-    The expression does not change with the centres (they travel as one
-    constant array), so a training loop plans and compiles it cheaply each
-    round; Spark evaluates the lambdas row by row, which costs more per
-    point. Distances are summed in the same order, so both give the same
-    clusters and distances.
-    """
-    point = F.array(*[F.col(f"_x{i}") for i in range(dims)])
-    nearest = nearest_center(point, centers)
-    return coords.select(
-        *coords.columns, nearest["cluster"].cast("int").alias("cluster"), nearest["distance"].alias("distance")
-    )
-
-
 def kmeans_assign(points: DataFrame, centers: Sequence[Sequence[float]], id_col: str = "point_id") -> DataFrame:
     """``id_col, cluster, distance`` for the nearest centre (1-based, lowest on ties).
 
@@ -190,11 +158,10 @@ def kmeans_train(
     try:
         seeds = initial if initial is not None else kmeans_initial_centers(cached, k, id_col, xs)
         centers = [list(c) for c in seeds]
-        assign = nearest_center_lambdas if cached.count() < LAMBDA_ROUNDS_MAX_POINTS else nearest_center_columns
         rounds = 0
         while rounds < max_rounds:
             rounds += 1
-            assigned = assign(cached, centers, dims)
+            assigned = nearest_center_columns(cached, centers, dims)
             sums = assigned.groupBy("cluster").agg(
                 F.count(F.lit(1)).alias("_n"), *[F.sum(x).alias(f"s{i}") for i, x in enumerate(xs)]
             ).collect()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from watchkit.functions.vectors import dot
 from watchkit.operators.indexing import assign_row_index
-from watchkit.runtime import DEFAULT_BROADCAST_ROWS, bounded_broadcast
+from watchkit.runtime import work_path
 
 
 def pair_weights(interactions: DataFrame) -> DataFrame:
@@ -26,10 +26,6 @@ def pair_weights(interactions: DataFrame) -> DataFrame:
     return interactions.groupBy("user_id", "item_id").agg(F.sum("weight").alias("weight"))
 
 
-#: Upper bound on ALS user and item blocks (block pairs per round grow quadratically).
-MAX_ALS_BLOCKS = 400
-
-
 def als_train(
     interactions: DataFrame,
     rank: int = 100,
@@ -42,17 +38,14 @@ def als_train(
 ) -> ALSModel:
     """Fit implicit-feedback ALS on ``user_id, item_id, weight`` rows.
 
-    Block counts default to the number of task slots, capped by the shuffle
-    partitions and by ``MAX_ALS_BLOCKS``: each half-iteration solves one
-    block per task, and every user block exchanges factors with every item
+    Block counts default to the number of task slots: each half-iteration
+    solves one block per task, and every user block exchanges factors with every item
     block, so the messages per round grow with the square of the block
     count. Factor values depend on seed and blocking, so they are compared
     by structure and held-out quality, never by value.
     """
     spark = interactions.sparkSession
-    parts = min(
-        spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_ALS_BLOCKS
-    )
+    parts = spark.sparkContext.defaultParallelism
     als = ALS(
         rank=rank,
         maxIter=iterations,
@@ -86,21 +79,14 @@ def factor_counts(user_factors: DataFrame, item_factors: DataFrame) -> DataFrame
     return users.join(items, "_one").select("n_users", "n_items")
 
 
-#: Item factor tables are broadcast up to this many rows (about 200 MB at rank 100).
-ITEM_FACTOR_BROADCAST_ROWS = 500_000
-
-
 def predict_pairs(user_factors: DataFrame, item_factors: DataFrame, pairs: DataFrame) -> DataFrame:
     """Add ``score`` = user·item factor dot product; pairs with an unknown id drop out.
 
-    The item side (one vector per catalogue item) is broadcast after a size
-    check, so a very popular item cannot pile its rows into one join task;
-    the user side is a shuffle join on a well-spread key.
+    Adaptive execution broadcasts the item side if its bytes allow it, and
+    otherwise splits the partitions of very popular items.
     """
     u = user_factors.select(F.col("id").alias("user_id"), F.col("features").alias("_uf"))
-    i = bounded_broadcast(
-        item_factors.select(F.col("id").alias("item_id"), F.col("features").alias("_if")), ITEM_FACTOR_BROADCAST_ROWS
-    )
+    i = item_factors.select(F.col("id").alias("item_id"), F.col("features").alias("_if"))
     return (
         pairs.join(u, "user_id")
         .join(i, "item_id")
@@ -115,12 +101,29 @@ def recommend_top_k(model: ALSModel, k: int = 10, users: DataFrame | None = None
     Uses ALS's blocked recommender, which multiplies blocks of user and item
     factors and keeps only a bounded top-k per user and block before any
     shuffle, instead of materializing all user-item pairs. Ranks follow score
-    descending, then item id ascending.
+    descending, then item id ascending. The recommender keeps any of the items
+    tied at its depth, so users whose last item still ties with their k-th are
+    asked for four times as many until the tie is complete.
     """
-    recs = model.recommendForAllUsers(k) if users is None else model.recommendForUserSubset(users, k)
-    flat = _explode_recommendations(recs)
+    spark = model.userFactors.sparkSession
+    n_items, depth = model.itemFactors.count(), k + 1
     w = Window.partitionBy("user_id").orderBy(F.desc("score"), F.asc("item_id"))
-    return flat.withColumn("rank", F.row_number().over(w)).select("user_id", "rank", "item_id", "score")
+    whole = Window.partitionBy("user_id")
+    found = None
+    while True:
+        recs = model.recommendForAllUsers(depth) if users is None else model.recommendForUserSubset(users, depth)
+        ranked = _explode_recommendations(recs).withColumn("rank", F.row_number().over(w))
+        kth = F.max(F.when(F.col("rank") == k, F.col("score"))).over(whole)
+        path = work_path(spark, "recommendations")
+        open_tie = F.coalesce(F.min("score").over(whole) == kth, F.lit(False)) & F.lit(depth < n_items)
+        ranked.withColumn("open", open_tie).where(F.col("rank") <= k).write.parquet(path)
+        written = spark.read.parquet(path)
+        closed = written.where("not open").select("user_id", "rank", "item_id", "score")
+        found = closed if found is None else found.unionByName(closed)
+        users = written.where("open").select("user_id").distinct()
+        if depth >= n_items or users.isEmpty():
+            return found
+        depth = min(4 * depth, n_items)
 
 
 def _explode_recommendations(recs: DataFrame) -> DataFrame:
@@ -149,7 +152,7 @@ def recommend_unseen_refilled(
     n_items = item_ids.count()
     seen = history.select("user_id", "item_id").distinct()
     # Only seen items the model can recommend push a user's answer deeper.
-    known = seen.join(F.broadcast(item_ids) if n_items <= DEFAULT_BROADCAST_ROWS else item_ids, "item_id")
+    known = seen.join(item_ids, "item_id")
     m = known.groupBy("user_id").agg(F.count(F.lit(1)).alias("_m"))
     targets = (
         model.userFactors.select(F.col("id").cast("int").alias("user_id"))
@@ -202,7 +205,7 @@ def popularity_scores(test: DataFrame, popularity: DataFrame) -> DataFrame:
     ``top`` is the largest popularity. The join multiplies repeated test rows.
     """
     top = popularity.agg(F.max("pop")).scalar()
-    scores = bounded_broadcast(popularity.select("item_id", (F.lit(2.0) * F.col("pop") / top).alias("score")))
+    scores = popularity.select("item_id", (F.lit(2.0) * F.col("pop") / top).alias("score"))
     pairs = test.select("user_id", "item_id").distinct().join(scores, "item_id")
     return test.join(pairs, ["user_id", "item_id"]).select("user_id", "item_id", "score", F.col("weight").alias("label"))
 
@@ -223,7 +226,7 @@ def popular_unseen(users_history: DataFrame, popularity: DataFrame, k: int = 10)
         "item_id", "pop", (F.col("_g0") + 1).alias("_g")
     )
     n_items = ranked.agg(F.count(F.lit(1))).first()[0]
-    ranked_dim = bounded_broadcast(ranked)
+    ranked_dim = ranked
     seen = users_history.select("user_id", "item_id").distinct()
     users = users_history.select("user_id").distinct()
     seen_ranked = seen.join(ranked_dim, "item_id").groupBy("user_id").agg(F.count(F.lit(1)).alias("_m"))

@@ -60,9 +60,24 @@ WITH f AS (
 """
 
 
-def rating_csv_typed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid rating lines as typed ``fromUserId, toUserId, rating`` rows."""
-    return ratings.typed_ratings(_classified_ratings(spark, data_dir))
+#: Fields of a rating as JSON, for input that has no valid line to infer them from.
+RATING_JSON_FIELDS = [("fromUserId", "bigint"), ("rating", "double"), ("toUserId", "bigint")]
+
+
+def rating_csv_typed_scan(
+    spark: SparkSession, data_dir: str, quarantine: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Valid rating lines as typed ``fromUserId, toUserId, rating`` rows.
+
+    Invalid lines are written to the new folder ``quarantine`` if one is
+    given. With ``strict`` the first invalid line fails the job instead.
+    """
+    if strict:
+        return ratings.strict_ratings(read_table(spark, data_dir, "rating_lines"))
+    classified = _classified_ratings(spark, data_dir)
+    if quarantine is not None:
+        write_table(ratings.rejected_lines(classified), quarantine)
+    return ratings.typed_ratings(classified)
 
 
 RATING_CSV_TYPED_SCAN_SQL = RATING_FIELDS_CTE + "SELECT fromUserId, toUserId, rating FROM valid"
@@ -103,7 +118,7 @@ FROM valid
 def rating_json_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The schema inferred from the JSON-encoded ratings, one row per field."""
     texts = rating_json_reencode(spark, data_dir)
-    fields = jsontext.infer_flat_schema(texts)
+    fields = jsontext.infer_flat_schema(texts) or RATING_JSON_FIELDS
     jsontext.parse_json_texts(texts, fields).createOrReplaceTempView("rating_json")
     return describe(spark, "rating_json")
 
@@ -122,7 +137,7 @@ def most_active_raters_report(
     classified = _classified_ratings(spark, data_dir)
     write_table(ratings.rejected_lines(classified), quarantine or work_path(spark, "rating_quarantine"))
     texts = ratings.ratings_to_json(ratings.typed_ratings(classified))
-    fields = jsontext.infer_flat_schema(texts)
+    fields = jsontext.infer_flat_schema(texts) or RATING_JSON_FIELDS
     jsontext.parse_json_texts(texts, fields).createOrReplaceTempView("ratings")
     top = spark.sql(
         f"""SELECT fromUserId, count(*) AS ct FROM ratings

@@ -1,11 +1,7 @@
 """Session-level helpers shared by every job.
 
-Two concerns live here:
-
-* where a job may write intermediate and output data: always under the shared
-  folder the cluster names in ``spark.checkpoint.dir``, never a machine-local
-  temporary folder;
-* broadcasting only tables whose size has been checked.
+Intermediate and output data always go under the shared folder the cluster
+names in ``spark.checkpoint.dir``, never to a machine-local temporary folder.
 """
 
 from __future__ import annotations
@@ -13,12 +9,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-#: Dimension tables (item dictionaries, small lookup tables) are broadcast only
-#: up to this many rows; beyond it the join falls back to a shuffle join.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's reliable checkpoint folder.
@@ -53,17 +43,6 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{base}/watchkit/{name}-{uuid.uuid4().hex}"
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking its row count.
-
-    The count runs one small aggregation. Above ``max_rows`` the table is
-    returned unmarked, so the join falls back to a shuffle join (which
-    adaptive execution may still turn into a broadcast from runtime sizes).
-    """
-    n = df.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``{base_dir}/{name}.parquet``."""
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")

@@ -47,7 +47,7 @@ def _split_top(fields: str) -> list[str]:
 def infer_flat_schema(texts: DataFrame, column: str = "json") -> list[tuple[str, str]]:
     """``[(field, spark_type), ...]`` inferred over every text, sorted by field name."""
     merged = texts.agg(F.schema_of_variant_agg(F.parse_json(F.col(column))).alias("s")).first()["s"]
-    if merged is None:
+    if merged in (None, "VOID"):
         return []
     m = _OBJECT.match(merged)
     if not m:

@@ -64,10 +64,9 @@ def strict_ratings(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Typed ratings that fail the job on the first invalid line."""
     classified = classify_rating_lines(lines, line_col)
     failure = F.raise_error(F.concat(F.lit("invalid rating line ("), F.col("reason"), F.lit("): "), F.col("line")))
-    # The check is part of every output column, so no projection can prune it.
-    return classified.select(
-        *[F.when(F.col("reason").isNotNull(), failure).otherwise(F.col(c)).alias(c) for c in ("fromUserId", "toUserId", "rating")]
-    )
+    # A filter runs whatever columns are read, even for a count.
+    valid = F.when(F.col("reason").isNotNull(), failure.cast("boolean")).otherwise(F.lit(True))
+    return classified.where(valid).select("fromUserId", "toUserId", "rating")
 
 
 def ratings_to_json(ratings: DataFrame) -> DataFrame:
@@ -77,8 +76,7 @@ def ratings_to_json(ratings: DataFrame) -> DataFrame:
     when it is whole (7) and with one when not (7.5).
     """
     r = F.col("rating")
-    whole = (r == F.floor(r)) & (F.abs(r) < F.lit(1e15))
-    rating_text = F.when(whole, r.cast("bigint").cast("string")).otherwise(r.cast("string"))
+    rating_text = F.when(r == F.rint(r), F.format_string("%.0f", r)).otherwise(r.cast("string"))
     text = F.concat(
         F.lit('{"fromUserId":'), F.col("fromUserId").cast("string"),
         F.lit(',"toUserId":'), F.col("toUserId").cast("string"),
