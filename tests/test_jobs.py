@@ -118,6 +118,36 @@ def test_partitioned_write_replaces_only_rerun_dates(spark, sf0001, scratch):
     )
 
 
+def test_rerun_date_without_valid_tokens_ends_up_empty(spark, scratch):
+    def day_rows(name, rows):
+        folder = os.path.join(scratch, name)
+        schema = "imei string, feature string, stat_date int, load_ts timestamp"
+        spark.createDataFrame([(*r, None) for r in rows], schema).write.parquet(f"{folder}/watch_features.parquet")
+        return folder
+
+    out = os.path.join(scratch, "interactions")
+    first = watch.snapshot_interactions_table_write(spark, day_rows("a", [("x", "1:1 2:3", 20260301), ("y", "4:2", 20260302)]), output=out)
+    assert sorted(map(tuple, first.collect())) == [(20260301, 2), (20260302, 1)]
+    again = watch.snapshot_interactions_table_write(spark, day_rows("b", [("y", "4:x", 20260302), ("z", "5:1", 20260303)]), output=out)
+    assert [tuple(r) for r in again.collect()] == [(20260303, 1)]
+    table = spark.read.parquet(out).select("stat_date", "user_id", "item_id", "weight")
+    assert sorted(map(tuple, table.collect())) == [(20260301, 0, 1, 1.0), (20260301, 0, 2, 3.0), (20260303, 0, 5, 1.0)]
+
+
+def test_catalog_dictionary_takes_new_and_repeated_dates(spark, scratch):
+    rows = [("V1", "old", 1, 20260301), ("V2", "b", 2, 20260301), ("V1", "new", 1, 20260302), ("V3", None, 3, 20260303)]
+    schema = "code string, name string, column_index bigint, stat_date int"
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/watch_catalog.parquet")
+    out = os.path.join(scratch, "names")
+    merged = lambda *dates: sorted(map(tuple, watch.catalog_current_names(spark, scratch, output=out, dates=dates).collect()))
+    one, two = (1, "V1", "new", 20260302, 20260302), (2, "V2", "b", 20260301, 20260301)
+    assert merged(20260302) == [one]
+    one = (1, "V1", "new", 20260301, 20260302)
+    assert merged(20260301) == [one, two]
+    assert merged(20260301, 20260302) == [one, two]
+    assert merged(20260303) == [one, two, (3, "V3", None, 20260303, 20260303)]
+
+
 def test_parquet_sink_refuses_existing_path(spark, scratch):
     path = os.path.join(scratch, "once")
     df = spark.range(3)

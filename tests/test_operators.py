@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from watchkit.functions.parsing import token_is_valid
 from watchkit.operators import catalog as cat
 from watchkit.operators import interactions as ix
-from watchkit.operators import learn, recommend, similarity, stats
+from watchkit.operators import learn, recommend, similarity, sketches, stats
 from watchkit.operators.evaluate import binary_metrics, clamp_binarize
 from watchkit.operators.indexing import assign_row_index, key_index_dictionary
 from watchkit.operators.split import holdout_split
@@ -402,3 +402,11 @@ def test_recommendations_tied_at_the_last_rank_keep_the_smaller_items(spark):
     items = recommend.recommend_top_k(model, 10).where("user_id = 3").orderBy("rank").collect()
     assert len({r["score"] for r in items}) == 1
     assert [r["item_id"] for r in items] == list(range(100, 110))
+
+
+def test_heavy_hitters_among_more_values_than_the_sketch_follows(spark):
+    item = F.when(F.col("id") % 50 == 0, 7).when(F.col("id") % 125 == 1, 9).otherwise(F.col("id") + 100)
+    found = sketches.heavy_hitters(spark.range(200_000).select(item.cast("int").alias("item_id")), "item_id").collect()
+    assert [r.item_id for r in found] == [7]
+    assert abs(found[0].est_n - 4000) <= 200
+    assert sketches.heavy_hitters(spark.range(0).select("id"), "id").collect() == []

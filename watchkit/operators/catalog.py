@@ -1,8 +1,7 @@
 """The item catalogue: names for item indexes, its daily snapshots and their merge.
 
 The catalogue is a dimension table (one snapshot of item rows per date) that
-is small next to the watch histories and does not grow with them. Joins
-against it broadcast a size-checked copy.
+is small next to the watch histories and does not grow with them.
 """
 
 from __future__ import annotations
@@ -10,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: One entry per item index of the merged dictionary.
+ENTRY_SCHEMA = "column_index bigint, code string, name string, first_date int, last_date int"
 
 
 def item_names(catalog: DataFrame, date: int) -> DataFrame:
@@ -29,7 +30,6 @@ def attach_names(df: DataFrame, names: DataFrame, item_col: str = "item_id") ->
     """Left-join ``name`` onto ``df`` by item index; unknown items get null.
 
     The row count never changes because ``names`` has one row per index.
-    The dictionary is broadcast after a size check.
     """
     dim = names.select(F.col("column_index").alias("_ix"), "name")
     return df.join(dim, F.col(item_col).cast("bigint") == F.col("_ix"), "left").drop("_ix")
@@ -58,14 +58,17 @@ def day_entries(catalog: DataFrame, date: int) -> DataFrame:
     )
 
 
-def merge_entries(current: DataFrame, incoming: DataFrame) -> DataFrame:
+def merge_entries(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
     """Upsert ``incoming`` catalogue entries into ``current`` by ``column_index``.
 
     The entry of the later ``last_date`` wins; on an equal ``last_date`` the
     greater name and code are kept. ``first_date`` is the earliest seen. The
     merge is commutative and idempotent, so applying daily snapshots in any
-    order, or twice, gives the same table.
+    order, or twice, gives the same table. Without ``current`` the incoming
+    entries are the table.
     """
+    if current is None:
+        return incoming
     a, b = current.alias("a"), incoming.alias("b")
     joined = a.join(b, F.col("a.column_index") == F.col("b.column_index"), "full_outer")
 

@@ -61,6 +61,11 @@ def parse_interactions(rows: DataFrame, keep: list[str]) -> DataFrame:
     )
 
 
+def rows_with_items(rows: DataFrame) -> DataFrame:
+    """The stored rows that hold at least one valid token; each is read up to its first."""
+    return rows.where(F.exists(nonempty_tokens(F.col("feature")), token_is_valid))
+
+
 def invalid_tokens(rows: DataFrame, keep: list[str]) -> DataFrame:
     """Malformed tokens with their 1-based position among non-empty tokens."""
     return explode_tokens(rows, keep).where(~token_is_valid(F.col("token")))

@@ -30,13 +30,14 @@ def approx_quantiles(values: DataFrame, column: str, qs: Sequence[float], accura
 
 
 def heavy_hitters(items: DataFrame, column: str, share: float = 0.01) -> DataFrame:
-    """Values holding at least ``share`` of all rows, with their counts.
+    """Values holding at least ``share`` of all rows, with estimated counts ``est_n``.
 
-    Counting is a hash aggregation with map-side partial counts, which keeps
-    one counter per value and task and spills to disk rather than growing
-    memory without bound; only the few values above the threshold survive.
-    Counts are exact, so the estimate error is zero.
+    One frequent-items sketch of fixed size per task, merged after the
+    shuffle. It follows ``200 / share`` values, so a count is off by less than
+    a fiftieth of the threshold; values down to 95% of the threshold are kept
+    so that none above it is missed.
     """
-    counts = items.groupBy(column).agg(F.count(F.lit(1)).alias("est_n"))
-    total = items.agg(F.count(F.lit(1))).scalar()
-    return counts.where(F.col("est_n") >= F.lit(share) * total)
+    least = 0.95 * share
+    sketch = F.expr(f"approx_top_k(`{column}`, {int(1 / least) + 1}, {int(200 / share)})")
+    found = items.agg(sketch.alias("top"), F.count(F.lit(1)).alias("total")).select("total", F.inline("top"))
+    return found.where(F.col("count") >= least * F.col("total")).select(F.col("item").alias(column), F.col("count").alias("est_n"))

@@ -23,7 +23,8 @@ from watchkit.operators.recommend import item_popularity, popular_unseen, popula
 from watchkit.operators.split import holdout_split as split_rows
 from watchkit.runtime import read_table, work_path
 from watchkit.sources.files import catalog_snapshot
-from watchkit.sources.sinks import write_partitioned_by_date, write_table
+from watchkit.sources.sinks import empty_partition, write_partitioned_by_date, write_table
+from watchkit.streaming.tables import VersionedTable
 
 DEFAULT_DATE = 20260314
 DEFAULT_SEED = 42
@@ -388,27 +389,28 @@ def catalog_table_snapshot(
     return catalog_snapshot(spark, table, list(columns), date)
 
 
-def catalog_current_names(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Merge the daily catalogue snapshots, date by date, into one stored dictionary.
-
-    Each date is reduced to one entry per index and upserted into the stored
-    table (a new Parquet version per merge, so a failed merge never leaves a
-    half-written table). The merge is idempotent and order-free. The list of
-    dates is collected to drive the loop; it is one value per date.
+def catalog_current_names(
+    spark: SparkSession, data_dir: str, output: str | None = None, dates: Sequence[int] | None = None
+) -> DataFrame:
+    """Merge daily catalogue snapshots, date by date, into one stored dictionary.
+
+    Each date (every date, or only ``dates``) is reduced to one entry per
+    index and upserted into the dictionary stored at ``output``, if there is
+    one already: a new date costs one merge, and a repeated one changes
+    nothing. Every merge writes a new Parquet version, so a failed merge never
+    leaves a half-written table. The list of dates is collected to drive the
+    loop; it is one value per date.
     """
     catalog = _catalog(spark, data_dir)
-    base = output or work_path(spark, "catalog_current_names")
-    dates = [r[0] for r in catalog.select("stat_date").distinct().orderBy("stat_date").collect()]
-    current = None
-    for i, d in enumerate(dates):
-        day = cat.day_entries(catalog, d)
-        merged = day if current is None else cat.merge_entries(current, day)
-        path = f"{base}/v{i:05d}"
-        write_table(merged, path)
-        current = spark.read.parquet(path)
-    if current is None:
-        return cat.current_names(catalog)
-    return current.select("column_index", "code", "name", "first_date", "last_date")
+    if dates is not None:
+        catalog = catalog.where(F.col("stat_date").isin([int(d) for d in dates]))
+    table = VersionedTable(spark, output or work_path(spark, "catalog_current_names"), cat.ENTRY_SCHEMA)
+    newest = table.latest_id()
+    version = 0 if newest is None else newest + 1
+    for (date,) in catalog.select("stat_date").distinct().orderBy("stat_date").collect():
+        table.merge(version, cat.day_entries(catalog, date), cat.merge_entries)
+        version += 1
+    return table.latest()
 
 
 CATALOG_CURRENT_NAMES_SQL = """
@@ -638,8 +640,9 @@ def snapshot_interactions_table_write(
 
     Users are numbered within each date exactly as for one snapshot. Dynamic
     partition overwrite replaces only the dates being written, so rerunning
-    a date leaves the others untouched. Malformed tokens of the written
-    dates go to a quarantine table. Returns rows written per date.
+    a date leaves the others untouched; a rerun date without a valid token
+    ends up empty. Malformed tokens of the written dates go to a quarantine
+    table. Returns the rows written in this run, per date that has any.
     """
     features = _features(spark, data_dir)
     if dates is not None:
@@ -653,13 +656,16 @@ def snapshot_interactions_table_write(
         "user_id", checked_int(F.col("_g") - F.col("_start"), "user_id")
     )
     inter = ix.parse_interactions(users, ["stat_date", "user_id"])
-    write_partitioned_by_date(inter.select("user_id", "item_id", "weight", "stat_date"), path)
+    inter = inter.select("user_id", "item_id", "weight", "stat_date")
+    write_partitioned_by_date(inter, path)
+    asked = dates if dates is not None else [r[0] for r in features.select("stat_date").distinct().collect()]
+    filled = {r[0] for r in ix.rows_with_items(features).select("stat_date").distinct().collect()}
+    for date in {int(d) for d in asked} - filled:
+        empty_partition(inter, path, date)
     bad = ix.invalid_tokens(features, ["stat_date", "imei"])
     write_table(bad, quarantine or work_path(spark, "snapshot_token_quarantine"))
-    written = spark.read.parquet(path)
-    if dates is not None:
-        written = written.where(F.col("stat_date").isin([int(d) for d in dates]))
-    return written.groupBy(F.col("stat_date").cast("int").alias("stat_date")).agg(F.count(F.lit(1)).alias("n_rows"))
+    written = spark.read.schema(inter.schema).parquet(path).where(F.col("stat_date").isin(sorted(filled)))
+    return written.groupBy("stat_date").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
 SNAPSHOT_INTERACTIONS_TABLE_WRITE_SQL = PER_DATE_ITEMS_CTE + (

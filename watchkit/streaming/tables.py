@@ -72,20 +72,23 @@ class VersionedTable:
         merged = combine(self.previous(batch_id), updates)
         merged.write.mode("overwrite").parquet(self.version_path(batch_id))
 
-    def latest(self) -> DataFrame:
-        """The newest committed version (an empty table if nothing was merged)."""
+    def latest_id(self) -> int | None:
+        """The batch id of the newest committed version, if there is one."""
         jvm = self.spark.sparkContext._jvm
         hpath = jvm.org.apache.hadoop.fs.Path(self.path)
         fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         if not fs.exists(hpath):
+            return None
+        names = [s.getPath().getName() for s in fs.listStatus(hpath)]
+        ids = sorted((int(name[1:]) for name in names if name.startswith("v")), reverse=True)
+        return next((i for i in ids if self._exists(self.version_path(i))), None)
+
+    def latest(self) -> DataFrame:
+        """The newest committed version (an empty table if nothing was merged)."""
+        newest = self.latest_id()
+        if newest is None:
             return self.spark.createDataFrame([], self.schema)
-        names = sorted(
-            s.getPath().getName() for s in fs.listStatus(hpath) if s.getPath().getName().startswith("v")
-        )
-        for name in reversed(names):
-            if self._exists(f"{self.path}/{name}"):
-                return self.spark.read.schema(self.schema).parquet(f"{self.path}/{name}")
-        return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.version_path(newest))
 
 
 def run_to_end(query: StreamingQuery) -> None:
