@@ -35,3 +35,11 @@ def test_quotes_order_a_conversation(spark):
         (2, 0): (0, 0, None, "Yes."), (None, None): (None, 0, None, ""),
     }
     assert reply_threads(messages.where("false")).count() == 0
+
+
+def test_repeated_lines_are_quoted_from_the_latest_message(spark):
+    # Made-up messages: 4 quotes "ok" from 3; 5 quotes both lines of 0, one of which 3 wrote again; 8 quotes all of 0 after 6 and 7.
+    texts = ["Lunch?\nok", "ok", "Now?", "OK", "> ok\nFine.", "> Lunch?\n> ok\nGladly.", "lunch?", "ok", "> Lunch?\n> ok\nStill yes."]
+    messages = spark.createDataFrame([(1, i, "user", t) for i, t in enumerate(texts)], "conv_id long, turn long, role string, text string")
+    found = {r.turn: r.parent_turn for r in reply_threads(messages).collect() if r.parent_turn is not None}
+    assert found == {4: 3, 5: 0, 8: 0}
