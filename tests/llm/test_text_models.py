@@ -37,6 +37,14 @@ def test_disguised_words_are_restored():
     assert toxicity.plain_words("you l o s e r there") == ["you", "loser", "there"]
 
 
+def test_long_disguises_are_restored():
+    spelling = toxicity.SpellingModel(Counter({"loser": 5, "troublemakers": 5, "idiot": 5}))  # made-up disguises follow
+    assert spelling.restore("l" + "o" * 40 + "ser") == "loser"
+    assert spelling.restore(".".join("troublemakers")) == "troublemakers"
+    assert spelling.restore("l0ser" * 40) == "loser" * 40
+    assert [spelling.restore(w) for w in toxicity.plain_words("you i d ! o t")] == ["you", "idiot"]
+
+
 def test_benchmark_items_are_found_with_edits(spark, odd_docs):
     item = "the quick brown fox jumps over the lazy dog while seven wizards watch from the old stone bridge"
     edited = item.replace("quick", "quik").replace("seven", "sevens")
