@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 import re
 
+from watchkit.llm import repeats
 from watchkit.llm.repeats import cut_repeats, without_repeats
 from watchkit.llm.similarity import drop_similar, similar_groups
 
@@ -33,6 +34,25 @@ def test_repeats_equal_brute_force(spark, odd_docs):
     assert found == brute_repeats(made)
 
 
+def test_common_passages_are_not_gathered_in_one_task(spark, monkeypatch):
+    draw = random.Random(5)
+    letters = lambda n: "".join(draw.choice("abcdé ") for _ in range(n))
+    passage, most, sort = letters(120), 10, repeats.shared_strings
+    made = {i: letters(90) + passage[: draw.randint(90, 120)] + letters(90) for i in range(80)}
+
+    def watched(batches):
+        held = list(batches)
+        families = [f for b in held for f in b.column("family").to_pylist()]
+        assert all(families.count(f) <= most for f in set(families))
+        yield from sort(iter(held))
+
+    monkeypatch.setattr(repeats, "MOST_SORTED", most, raising=False)
+    monkeypatch.setattr(repeats, "shared_strings", watched)
+    docs = spark.createDataFrame(list(made.items()), "doc_id long, text string").repartition(4)
+    found = {r.row.doc_id: bytes(r.kept) for r in without_repeats(docs).collect()}
+    assert found == brute_repeats(made)
+
+
 def test_cutting_keeps_all_rows_and_columns(odd_docs, no_docs):
     kept = cut_repeats(odd_docs)
     assert kept.columns == odd_docs.columns and kept.count() == odd_docs.count()

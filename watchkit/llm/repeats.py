@@ -5,7 +5,8 @@ length contains an anchor: its stretch of ``ANCHOR`` bytes with the smallest
 hash. Equal strings have equal anchors, so only the surroundings of anchors
 that occur more than once are looked at. Equal surroundings are repeats as a
 whole. Where surroundings differ, their suffixes are sorted to find the strings
-that they share.
+that they share. An anchor with very many different surroundings would gather
+them in one task; there each string is hashed and compared by itself.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ ANCHOR = 32
 #: Bytes beside an anchor that every string around it holds on one side or the other.
 SIDE = (LENGTH - ANCHOR) // 2
 PLACE_BITS = 24
+#: Different surroundings of one anchor that are sorted together at most.
+MOST_SORTED = 10_000
 
 
 class Surroundings(NamedTuple):
@@ -195,6 +198,50 @@ def later_occurrences(table: pa.Table) -> list[np.ndarray]:
     return list(merged_spans(doc[later], start[later], start[later] + LENGTH))
 
 
+def anchor_strings(common):
+    """A task that lists the strings around common anchors, each once in a batch.
+
+    Later occurrences in the batch come as spans, with a null anchor.
+    """
+    names = ["anchor", "string", "doc_id", "start", "end"]
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, parts = batch.column("doc_id").to_numpy(), []
+            for first, _, data, offsets in text_blocks(batch.column("text")):
+                s, prefix = surroundings(data, offsets, first)
+                some = np.flatnonzero(possible(common.value, s.anchor.view(np.int64)))
+                count = s.count[some]
+                step = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+                of = np.repeat(some, count)
+                at = s.at[of] + step
+                string = mix(span_hashes(prefix, at, at + LENGTH) + mix((s.anchor_at[of] - at).astype(np.uint64)))
+                parts.append((s.anchor[of].view(np.int64), string.view(np.int64), ids[s.row[of]], s.start[of] + step))
+            if not parts:
+                continue
+            anchor, string, doc, start = map(np.concatenate, zip(*parts))
+            order = np.lexsort((start, doc, string, anchor))
+            anchor, string, doc, start = (x[order] for x in (anchor, string, doc, start))
+            new = np.append(True, (anchor[1:] != anchor[:-1]) | (string[1:] != string[:-1]))[: len(anchor)]
+            original = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
+            later = (doc != doc[original]) | (start != start[original])
+            spans = merged_spans(doc[later], start[later], start[later] + LENGTH)
+            yield record(names, [pa.nulls(len(spans[0]), pa.int64()), pa.nulls(len(spans[0]), pa.int64()), *spans])
+            yield record(names, [anchor[new], string[new], doc[new], start[new], start[new] + LENGTH])
+
+    return find
+
+
+def spans_at_common_anchors(docs: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Spans of the strings around the given anchors that are not their first occurrence."""
+    shape = "anchor long, string long, doc_id long, start long, end long"
+    found = stored(docs.mapInArrow(anchor_strings(key_filter(anchors)), shape), "anchor_strings")
+    listed = found.where("anchor is not null")
+    firsts = listed.groupBy("anchor", "string").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n"))
+    later = listed.join(firsts.where("n > 1"), ["anchor", "string"]).where(F.struct("doc_id", "start") != F.col("first"))
+    return found.where("anchor is null").union(later.select(found.columns)).select("doc_id", "start", "end")
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """Byte spans ``doc_id, start, end`` covered by strings that occur earlier; spans may overlap."""
     docs = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull() & (F.octet_length("text") >= LENGTH))
@@ -209,7 +256,11 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     spans = found.where("anchor is null").select("doc_id", "start", "end")
     copies = listed.join(originals, ["anchor", "content"]).where(F.struct("doc_id", "start") != F.col("first"))
 
-    several = originals.groupBy("anchor").agg(F.min("content").alias("a"), F.max("content").alias("b")).where("a < b")
+    several = originals.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
+    common = stored(several.where(F.col("n") > MOST_SORTED).select("anchor"), "common_anchors")
+    if not common.isEmpty():
+        spans = spans.union(spans_at_common_anchors(docs, common))
+    several = several.where(F.col("n") <= MOST_SORTED)
     differing = stored(originals.join(several.select("anchor"), "anchor").select("content", "first.*"), "differing_surroundings")
     wanted = key_filter(differing.select("content"))
     parts = docs.select("text").mapInArrow(
