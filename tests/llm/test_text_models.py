@@ -69,3 +69,30 @@ def test_word_scores(spark, odd_docs, no_docs):
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(words), sum(train[w] > 0 for w in words), n)
         assert math.isclose(r.base_score, base, rel_tol=1e-9) and r.score < 0
     assert word_model.with_word_scores(no_docs, F.lit(False)).count() == 0
+
+
+def test_common_words_are_not_gathered_in_one_task(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, f"the cat{i % 7} saw the dog{i % 5} and the end") for i in range(60)], "doc_id long, text string")
+    held_out = F.col("doc_id") % 3 == 0
+    plain = {r.doc_id: r for r in word_model.with_word_scores(docs, held_out).collect()}
+    most, task = 50, word_model.partial_scores
+
+    def watched(shared):
+        def score(batches):
+            held, uses = list(batches), Counter()
+            for row in (r for b in held for r in b.to_pylist()):
+                for word, n in zip(memoryview(row["words"]).cast("Q"), memoryview(row["uses"]).cast("I")):
+                    uses[word] += n
+            assert max(uses.values(), default=0) <= most
+            yield from task(shared)(iter(held))
+
+        return score
+
+    monkeypatch.setattr(word_model, "COMMON_USES", most, raising=False)
+    monkeypatch.setattr(word_model, "partial_scores", watched)
+    found = word_model.with_word_scores(docs, held_out).collect()
+    assert len(found) == len(plain) == 60
+    for r in found:
+        p = plain[r.doc_id]
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (p.n_tokens, p.n_known, p.train_tokens)
+        assert math.isclose(r.base_score, p.base_score, rel_tol=1e-9) and abs(r.score - p.score) < 0.1 * r.n_tokens
