@@ -22,6 +22,18 @@ def test_language_of_held_out_documents(spark, sf001, odd_docs, no_docs):
     assert language.with_language(no_docs, network).count() == 0
 
 
+def test_languages_of_short_texts_and_late_passages_are_learned(spark):
+    # Made-up languages: each has letters of its own; b has short texts only, c and d begin with the same long line.
+    letters, front = {"a": "abcde ", "b": "fghij ", "c": "klmno ", "d": "pqrst "}, {"c": "=" * 5000, "d": "=" * 5000}
+    text = lambda lang, i, n: "".join(letters[lang][(i * k * k + k) % 6] for k in range(n))
+    rows = [(4 * i + j, lang, front.get(lang, "") + text(lang, i, 30 + i % 9 if lang == "b" else 5000)) for i in range(40) for j, lang in enumerate(letters)]
+    network = language.fit_language(spark.createDataFrame(rows, "doc_id long, lang string, text string"))
+    assert network.languages == list(letters)
+    for size in (40, 600):
+        found = network.predict([text(lang, 5, size).encode() for lang in letters])
+        assert found.argmax(1).tolist() == [0, 1, 2, 3]
+
+
 def test_toxicity_of_held_out_documents(spark, data_root, odd_docs):
     docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{t}.parquet") for t in ("documents", "labels"))
     model = toxicity.fit_toxicity(docs, labels)

@@ -7,6 +7,8 @@ language probabilities. Windows cover the whole text.
 
 from __future__ import annotations
 
+from zlib import crc32
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -32,6 +34,14 @@ def windows_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8).reshape(-1, WINDOW_BYTES), rows, used
 
 
+def some_windows(text: bytes, most: int) -> list[bytes]:
+    """At most ``most`` windows of a text, drawn from all of it; equal texts give equal windows."""
+    places = np.arange(0, len(text), WINDOW_BYTES)
+    if len(places) > most:
+        places = np.sort(np.random.default_rng(crc32(text)).choice(places, most, replace=False))
+    return [text[i : i + WINDOW_BYTES] for i in places]
+
+
 class ByteNetwork:
     """Byte embedding, convolutions, max pooling and softmax, trained with Adam."""
 
@@ -123,24 +133,33 @@ def softmax(z: np.ndarray) -> np.ndarray:
     return e / e.sum(1, keepdims=True)
 
 
-def fit_language(docs: DataFrame, texts_per_language: int = 400, bytes_per_text: int = 4096) -> ByteNetwork:
+def fit_language(docs: DataFrame, texts_per_language: int = 400, windows_per_text: int = 48) -> ByteNetwork:
     """Train the network on at most ``texts_per_language`` training documents of each language.
 
-    The sample takes the documents with the smallest hash of their id and the
-    first ``bytes_per_text`` characters of each. Rows without text, id or
-    language are not learned from.
+    The sample takes the documents with the smallest hash of their id and draws
+    at most ``windows_per_text`` windows from all over each text. Windows that
+    are mostly empty are only learned from where a language has no others. Rows
+    without text, id or language are not learned from.
     """
+
+    @F.pandas_udf("array<binary>")
+    def drawn_windows(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: some_windows(t.encode(), windows_per_text))
+
     usable = docs.select("doc_id", "lang").where(in_training() & F.col("lang").isNotNull() & F.col("text").isNotNull())
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = usable.withColumn("place", F.row_number().over(order)).where(F.col("place") <= texts_per_language)
     ids = F.broadcast(chosen.select("doc_id").distinct())
-    rows = docs.select("doc_id", "lang", F.substring("text", 1, bytes_per_text).alias("text")).join(ids, "doc_id")
-    sample = rows.where("lang is not null and text is not null").toPandas().sort_values(["doc_id", "text"])
+    rows = docs.select("doc_id", "lang", "text").join(ids, "doc_id").where("lang is not null and text is not null")
+    sample = rows.select("doc_id", "lang", F.explode(drawn_windows("text")).alias("window")).toPandas()
+    sample = sample.sort_values(["doc_id", "window"])
     languages = sorted(sample["lang"].unique())
     network = ByteNetwork(languages or [UNDETERMINED])
-    windows, owner, used = windows_of([t.encode() for t in sample["text"]])
+    windows, owner, used = windows_of([bytes(w) for w in sample["window"]])
     labels = np.searchsorted(languages, sample["lang"].to_numpy(str))[owner] if len(sample) else owner
-    full = used >= min(WINDOW_BYTES // 4, used.max(initial=0))
+    longest = np.zeros(len(languages), np.int64)
+    np.maximum.at(longest, labels, used)
+    full = (used >= WINDOW_BYTES // 4) | (longest[labels] < WINDOW_BYTES // 4)
     if full.any():
         shares = np.bincount(labels[full], minlength=len(languages))
         draw = np.random.default_rng(5).choice(
