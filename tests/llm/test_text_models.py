@@ -108,3 +108,12 @@ def test_common_words_are_not_gathered_in_one_task(spark, monkeypatch):
         p = plain[r.doc_id]
         assert (r.n_tokens, r.n_known, r.train_tokens) == (p.n_tokens, p.n_known, p.train_tokens)
         assert math.isclose(r.base_score, p.base_score, rel_tol=1e-9) and abs(r.score - p.score) < 0.1 * r.n_tokens
+
+
+def test_restaurants_start_from_exact_totals(spark):
+    docs = spark.createDataFrame([(i, "cat dog cat dog", False) for i in range(5)], "doc_id long, text string, held_out boolean")
+    pairs = docs.mapInArrow(word_model.pair_counts(24), word_model.PAIR_COUNTS).repartition(24, "part")
+    totals = word_model.all_totals(pairs.mapInArrow(word_model.summed_pairs, word_model.PAIR_COUNTS), None)
+    after = lambda end: totals[:, (ord(end[0]) << 8) + ord(end[1])].tolist()
+    assert (after("at"), after("og"), after("\0\0")) == ([10, 1], [10, 2], [5, 1])
+    assert totals[:, word_model.ROOT].tolist() == [4, 3]
