@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import random
 import zlib
 
 import numpy as np
@@ -8,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from watchkit.llm.packing import pack_documents, plan_sequences
-from watchkit.llm.tokens import count_tokens, default_tokenizer
+from watchkit.llm.tokens import WordEncoder, count_tokens, default_tokenizer, packed, tokenizer_definition
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
@@ -21,6 +22,15 @@ def test_counts_equal_the_library(odd_docs, name):
         assert (r.n_tokens, r.n_bytes, r.over_limit) == (n, len(texts[r.doc_id].encode()), n > 50)
 
 
+def test_mixed_white_space_encodes_like_the_library():
+    encoder, library = WordEncoder(tokenizer_definition(default_tokenizer())), Tokenizer.from_file(default_tokenizer())
+    draw = random.Random(3)
+    pieces = ["x", "word", "é", "中", " ", "  ", "\n", "\t", "\r\n", "\u00a0", "\u3000", "\u2028", "\x1c", "\x85"]
+    texts = ["x\ty ", "a  b\tc", "x y\u2003", "", " ", *("".join(draw.choices(pieces, k=draw.randint(1, 9))) for _ in range(3000))]
+    for text in texts:
+        assert encoder.ids(text) == packed(library.encode(text, add_special_tokens=False).ids), repr(text)
+
+
 def test_every_token_is_packed_once(odd_docs):
     library = Tokenizer.from_file(default_tokenizer())
     pieces = pack_documents(odd_docs, default_tokenizer(), capacity=64).toPandas()

@@ -29,7 +29,7 @@ CUTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S
 #: Below this character all Unicode versions agree on what is a letter.
 SETTLED_CHARACTERS = "\u0530"
 #: Words a worker remembers at most; the frequent ones come early.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 100_000
 
 
 def default_tokenizer() -> str:
@@ -110,8 +110,8 @@ class WordEncoder(dict):
 
     def ids(self, text: str) -> bytes:
         """All token ids of a text, exactly as the tokenizer library gives them."""
-        single_breaks = len(text.split()) == text.count(" ") + text.count("\n") + 1
-        if not self.ranks or not single_breaks or any(s in text for s in self.special):
+        separated_by_one = text.replace("\n", " ").split(" ") == text.split()
+        if not self.ranks or not separated_by_one or any(s in text for s in self.special):
             return self.by_library(text)
         # A line break put before the text, one token, makes its first word like any other.
         words = ("\n" + text).replace("\n", " \n").split(" ")
