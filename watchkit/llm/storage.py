@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,6 +14,8 @@ from watchkit.runtime import work_path
 
 #: Bytes of text a task turns into number arrays at a time (a longer text forms a block alone).
 BLOCK_BYTES = 1 << 20
+#: Rows and bytes of an Arrow batch that a task works on at a time (a larger row forms a part alone).
+PART_ROWS, PART_BYTES = 1000, 2 << 20
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -27,6 +30,23 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def small_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches into parts of bounded size, so that what a task holds does not grow with them.
+
+    After the last part, memory that the worker no longer uses goes back to the
+    machine, as the worker stays alive and shares it with the executor's heap.
+    """
+    for batch in batches:
+        rows = max(1, min(PART_ROWS, PART_BYTES * batch.num_rows // max(1, batch.nbytes)))
+        for first in range(0, batch.num_rows, rows):
+            yield batch.slice(first, rows)
+    batch = None
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 def text_blocks(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Cut a text column into blocks of whole texts: (first row, end row, bytes, offsets).
 
