@@ -53,12 +53,17 @@ def test_forms_equal_brute_force(spark, monkeypatch):
     want = brute_forms(texts)
     assert len(want) > 100 and any(root not in (w, form) for w, (form, root, *_) in want.items())
     assert rows(spelling.spelling_forms(docs)) == want
-    # The same with groups cut into many blocks and blocks compared in parts.
-    monkeypatch.setattr(spelling, "BLOCK_WORDS", 3)
-    monkeypatch.setattr(spelling, "CELLS", 8)
+    monkeypatch.setattr(spelling, "BLOCK_WORDS", 3)  # groups cut into many blocks
     assert rows(spelling.spelling_forms(docs)) == want
 
 
+def test_blocks_are_compared_in_parts(monkeypatch):
+    monkeypatch.setattr(spelling, "CELLS", 8)
+    words = [w.encode() for w in ("abcde", "abcdf", "abcxe", "abcdef", "xbcde", "abcd")]
+    pairs = {(int(a), int(b)) for i, j in spelling.near_pairs(words[:5], words[:5], 5, True) for a, b in zip(i, j)}
+    assert pairs == {(0, 1), (1, 0), (0, 2), (2, 0), (0, 3), (3, 0), (1, 3), (3, 1)}
+
+
 def test_texts_without_words(no_docs, odd_docs):
     assert spelling.spelling_forms(no_docs).count() == 0
     assert spelling.spelling_forms(odd_docs.where("text is null")).count() == 0
