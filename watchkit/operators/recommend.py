@@ -8,8 +8,12 @@ the driver.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchkit.functions.vectors import dot
@@ -126,9 +130,10 @@ def recommend_top_k(model: ALSModel, k: int = 10, users: DataFrame | None = None
         depth = min(4 * depth, n_items)
 
 
-def _explode_recommendations(recs: DataFrame) -> DataFrame:
-    return recs.select(F.col("user_id").cast("int").alias("user_id"), F.explode("recommendations").alias("r")).select(
-        "user_id", F.col("r.item_id").cast("int").alias("item_id"), F.col("r.rating").cast("double").alias("score")
+def _explode_recommendations(recs: DataFrame, *more: Column) -> DataFrame:
+    rows = recs.select(F.col("user_id").cast("int").alias("user_id"), F.explode("recommendations").alias("r"), *more)
+    return rows.select(
+        "user_id", F.col("r.item_id").cast("int").alias("item_id"), F.col("r.rating").cast("double").alias("score"), *rows.columns[2:]
     )
 
 
@@ -144,10 +149,13 @@ def recommend_unseen_refilled(
     tier holding ``k + m``), and each tier is one blocked top-k pass over its
     users, so no user-by-item product is built and a user's candidates are
     fewer than ``growth * (k + m)``: the work is linear in users plus
-    interactions, and exact. There are at most ``log(items / k) / log(growth) + 1``
+    interactions. There are at most ``log(items / k) / log(growth) + 1``
     tiers, each one Spark job. Ranks follow score descending, then item id
-    ascending.
+    ascending. A pass asks for one item more than its tier needs; users whose
+    last item still ties with their k-th unseen one move on to the next tier,
+    so that ties are complete.
     """
+    spark = model.userFactors.sparkSession
     item_ids = model.itemFactors.select(F.col("id").cast("int").alias("item_id"))
     n_items = item_ids.count()
     seen = history.select("user_id", "item_id").distinct()
@@ -163,24 +171,89 @@ def recommend_unseen_refilled(
     tier = F.greatest(F.lit(0), F.ceil(F.log(float(growth), need / F.lit(k)) - F.lit(1e-9))).cast("int")
     tiers = targets.join(m, "user_id", "left").select("user_id", tier.alias("_tier")).checkpoint(eager=True)
     # Bounded by log(items / k) / log(growth) + 1 distinct values.
-    levels = sorted(int(r[0]) for r in tiers.select("_tier").distinct().collect())
-    passes = [
-        model.recommendForUserSubset(tiers.where(F.col("_tier") == t).select("user_id"), min(k * growth**t, n_items))
-        for t in levels
-        if n_items > 0
-    ]
-    if not passes:
-        return targets.sparkSession.createDataFrame([], "user_id int, rank int, item_id int, score double")
-    candidates = passes[0]
-    for more in passes[1:]:
-        candidates = candidates.unionByName(more)
-    unseen = _explode_recommendations(candidates).join(seen, ["user_id", "item_id"], "left_anti")
-    w = Window.partitionBy("user_id").orderBy(F.desc("score"), F.asc("item_id"))
-    return (
-        unseen.withColumn("rank", F.row_number().over(w))
-        .where(F.col("rank") <= k)
-        .select("user_id", F.col("rank").cast("int").alias("rank"), "item_id", "score")
+    levels = {int(r[0]) for r in tiers.select("_tier").distinct().collect()}
+    found = spark.createDataFrame([], "user_id int, rank int, item_id int, score double")
+    best = Window.partitionBy("user_id").orderBy(F.desc("score"), F.asc("item_id"))
+    tied, level = None, 0
+    while n_items and (tied is not None or level <= max(levels, default=-1)):
+        asked = tiers.where(F.col("_tier") == level).select("user_id")
+        asked = asked if tied is None else asked.unionByName(tied)
+        if tied is not None or level in levels:
+            depth = min(k * growth**level + 1, n_items)
+            recs = model.recommendForUserSubset(asked, depth)
+            least = F.array_min(F.transform("recommendations", lambda r: r["rating"])).cast("double").alias("_least")
+            lists = _explode_recommendations(recs, least).join(seen, ["user_id", "item_id"], "left_anti")
+            path = work_path(spark, "unseen_recommendations")
+            lists.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).write.parquet(path)
+            written = spark.read.parquet(path)
+            # Lists that end before the k-th item are complete or cut by a tie as well.
+            ends = written.groupBy("user_id").agg(F.min("score").alias("_kth"), F.first("_least").alias("_least"))
+            open_ties = ends.where(F.col("_kth") <= F.col("_least")).where(F.lit(depth < n_items)).select("user_id")
+            closed = written.join(open_ties, "user_id", "left_anti")
+            found = found.unionByName(closed.select("user_id", F.col("rank").cast("int").alias("rank"), "item_id", "score"))
+            tied = None if open_ties.isEmpty() else open_ties
+        level += 1
+    return found
+
+
+def solved_users(
+    interactions: DataFrame, item_factors: DataFrame, reg: float = 0.02, alpha: float = 1.0
+) -> DataFrame:
+    """``id, features``: a vector for each user of ``interactions``, with the item factors held fixed.
+
+    A vector x minimizes the objective of implicit ALS for one user with the
+    summed weights r: the sum over all items of ``(1 + alpha |r|) (p - x.y)^2``,
+    where p is 1 if r is positive and else 0, plus ``reg |x|^2`` times the number
+    of items with positive r. Items without factors are ignored, and users who
+    have no others get no vector. A user's items, at most as many as one history
+    holds, are gathered in item order, so equal histories give equal vectors.
+    """
+    factors = item_factors.select(F.col("id").alias("item_id"), F.col("features").cast("array<double>").alias("y"))
+    rank = factors.select(F.size("y")).first()
+    if rank is None:
+        return interactions.sparkSession.createDataFrame([], "id int, features array<float>")
+    size = rank[0]
+
+    def squares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((size, size))
+        for batch in batches:
+            y = batch.column("y").flatten().to_numpy().reshape(-1, size)
+            total += y.T @ y
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["total"])
+
+    # One matrix per task, in a fixed order so that the sum is repeatable.
+    parts = factors.select("y").mapInArrow(squares, "total binary").collect()
+    everything = sum(np.frombuffer(part) for part in sorted(p[0] for p in parts)).reshape(size, size)
+
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for watched in batch.column("watched"):
+                r = watched.values.field("weight").to_numpy(zero_copy_only=False)
+                y = watched.values.field("y").flatten().to_numpy().reshape(-1, size)
+                extra, liked = alpha * np.abs(r), r > 0
+                left = everything + (y.T * extra) @ y + reg * liked.sum() * np.eye(size)
+                right = ((1 + extra) * liked) @ y
+                found.append(np.linalg.lstsq(left, right)[0] if not liked.any() else np.linalg.solve(left, right))
+            features = pa.array([x.astype(np.float32) for x in found], pa.list_(pa.float32()))
+            yield pa.RecordBatch.from_arrays([batch.column("id"), features], ["id", "features"])
+
+    watched = pair_weights(interactions).join(factors, "item_id").groupBy("user_id").agg(
+        F.array_sort(F.collect_list(F.struct("item_id", "weight", "y"))).alias("watched")
     )
+    return watched.select(F.col("user_id").cast("int").alias("id"), "watched").mapInArrow(solve, "id int, features array<float>")
+
+
+def with_users(model: ALSModel, user_factors: DataFrame) -> ALSModel:
+    """The model with other users: ``id, features`` rows in place of its own.
+
+    A saved model keeps its user vectors in a table of their own, which is
+    written anew in a fresh copy; ``model`` and its files stay as they are.
+    """
+    path = work_path(user_factors.sparkSession, "model_with_users")
+    model.write().save(path)
+    user_factors.select("id", "features").write.mode("overwrite").parquet(f"{path}/userFactors")
+    return ALSModel.load(path)
 
 
 def drop_seen(recommendations: DataFrame, history: DataFrame) -> DataFrame:
@@ -218,8 +291,7 @@ def popular_unseen(users_history: DataFrame, popularity: DataFrame, k: int = 10)
     A user who has seen m of the ranked items finds the answer among the
     first k + m ranks, so each user expands exactly k + m candidate ranks
     (never the full user-by-item product): the work is linear in users plus
-    interactions. The ranked item list has one row per item and is broadcast
-    after a size check.
+    interactions. The ranked item list has one row per item.
     """
     order = [F.desc("pop"), F.asc("item_id")]
     ranked = assign_row_index(popularity.where(F.col("pop") > 0), order, "_g0").select(
