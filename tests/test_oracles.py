@@ -11,7 +11,7 @@ import os
 import pytest
 
 from tests.oracle import assert_same, duck
-from watchkit.plans import accounts, logs, points, ratings, watch
+from watchkit.plans import accounts, audiences, catalog, logs, points, ratings, watch
 from watchkit.streaming import jobs as streams
 
 CASES = [
@@ -66,6 +66,10 @@ CASES = [
     (points.feature_point_validation, points.FEATURE_POINT_VALIDATION_SQL),
     (points.kmeans_assign_points, points.KMEANS_ASSIGN_POINTS_SQL),
     (points.point_cosine_to_query, points.POINT_COSINE_TO_QUERY_SQL),
+    (audiences.co_watched_items_named, audiences.CO_WATCHED_ITEMS_NAMED_SQL),
+    (audiences.device_retention_cohorts, audiences.DEVICE_RETENTION_COHORTS_SQL),
+    (catalog.catalog_name_history, catalog.CATALOG_NAME_HISTORY_SQL),
+    (logs.log_hourly_activity, logs.LOG_HOURLY_ACTIVITY_SQL),
     (streams.stream_snapshot_item_counts, streams.STREAM_SNAPSHOT_ITEM_COUNTS_SQL),
     (streams.stream_latest_device_features, streams.STREAM_LATEST_DEVICE_FEATURES_SQL),
     (streams.stream_log_keyword_counts, streams.STREAM_LOG_KEYWORD_COUNTS_SQL),
@@ -79,7 +83,7 @@ def test_job_matches_sql(spark, sf001, job, sql):
 
 
 #: Jobs whose inputs carry the odd rows (nulls, repeats, repeated keys).
-ODD_CASES = [c for c in CASES if c[0].__module__.endswith(("watch", "ratings", "accounts", "logs", "points"))]
+ODD_CASES = [c for c in CASES if c[0].__module__.endswith(("watch", "audiences", "catalog", "ratings", "accounts", "logs", "points"))]
 
 
 @pytest.mark.parametrize("job,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])

@@ -7,7 +7,7 @@ counts, so no sort over the scores is needed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -66,3 +66,26 @@ def binary_metrics(
         F.when(one_class, F.lit(None).cast("double")).otherwise((F.lit(1.0) + r - f) / 2).alias("auc_roc"),
         (r * ((F.lit(1.0) if pr_starts_at_one else prec) + prec) / 2 + (F.lit(1.0) - r) * (prec + b) / 2).alias("auc_pr"),
     )
+
+
+def ranked_area(scored: DataFrame) -> float | None:
+    """Area under the ROC curve of ``score, positive`` rows, exactly as over all pairs.
+
+    It is the share of pairs of a positive and a negative row in which the
+    positive one has the higher score, equal scores counting one half; null if
+    either kind is missing. Rows are counted per distinct score first. The scores
+    are then range-partitioned, summed up within their partition, and shifted by
+    the totals of earlier partitions, so no task orders all scores.
+    """
+    up, down = (F.count_if(c).cast("decimal(38,0)") for c in (F.col("positive"), ~F.col("positive")))
+    counts = scored.groupBy("score").agg(up.alias("up"), down.alias("down"))
+    # Range bounds are sampled, so the partitions are fixed by a checkpoint.
+    ranged = counts.repartitionByRange("score").withColumn("part", F.spark_partition_id()).checkpoint()
+    parts = ranged.groupBy("part").agg(F.sum("down").alias("all_down"))
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row per partition
+    earlier = parts.select("part", F.coalesce(F.sum("all_down").over(before), F.lit(0)).alias("earlier"))
+    within = Window.partitionBy("part").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
+    ordered = ranged.withColumn("below", F.coalesce(F.sum("down").over(within), F.lit(0))).join(F.broadcast(earlier), "part")
+    lower = F.col("earlier") + F.col("below") + F.col("down") / 2
+    won, n_up, n_down = ordered.agg(F.sum(F.col("up").cast("double") * lower.cast("double")), F.sum("up"), F.sum("down")).first()
+    return won / (float(n_up) * float(n_down)) if n_up and n_down else None

@@ -47,5 +47,5 @@ WITH seen AS (SELECT DISTINCT imei, stat_date FROM watch_features WHERE imei IS
 ), first_seen AS (SELECT imei, min(stat_date) AS cohort_date FROM seen GROUP BY imei
 ), sizes AS (SELECT cohort_date, count(*) AS cohort_size FROM first_seen GROUP BY cohort_date)
 SELECT cohort_date, stat_date AS active_date, cohort_size, count(*) AS n_devices, count(*) / cohort_size AS share
-FROM seen JOIN first_seen USING (imei) JOIN sizes USING (cohort_date) GROUP BY ALL
+FROM seen JOIN first_seen USING (imei) JOIN sizes USING (cohort_date) GROUP BY cohort_date, stat_date, cohort_size
 """

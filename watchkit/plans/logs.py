@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from watchkit.operators.stats import keyword_line_counts, line_counts
 from watchkit.runtime import read_table
@@ -36,3 +37,24 @@ def log_line_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 LOG_LINE_COUNT_SQL = "SELECT count(*) AS n_lines, count(*) FILTER (WHERE length(line) = 0) AS n_empty FROM app_log_lines"
+
+
+#: A log record: time, [thread], level, logger and message, each group but the last without spaces.
+LOG_RECORD = r"^([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}):[0-9]{2}:[0-9]{2},[0-9]{3} \[[^\]]*\] ([^ ]+) +([^ ]+) - "
+
+
+def log_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log records per hour, level and logger; all other lines are counted in one row of nulls."""
+    part = lambda i: F.when(F.col("line").rlike(LOG_RECORD), F.regexp_extract("line", LOG_RECORD, i))
+    records = _lines(spark, data_dir).select(part(1).alias("hour"), part(2).alias("level"), part(3).alias("logger"))
+    return records.groupBy("hour", "level", "logger").agg(F.count(F.lit(1)).alias("n"))
+
+
+LOG_HOURLY_ACTIVITY_SQL = r"""
+WITH parsed AS (
+    SELECT regexp_extract(line, '^([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}):[0-9]{2}:[0-9]{2},[0-9]{3} \[[^\]]*\] ([^ ]+) +([^ ]+) - ',
+                          ['hour', 'level', 'logger']) AS r
+    FROM app_log_lines
+)
+SELECT nullif(r.hour, '') AS hour, nullif(r.level, '') AS level, nullif(r.logger, '') AS logger, count(*) AS n FROM parsed GROUP BY 1, 2, 3
+"""

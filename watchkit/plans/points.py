@@ -9,7 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from watchkit.functions.hashing import unit_hash
+from watchkit.functions.vectors import dot_literal
 from watchkit.operators import learn
+from watchkit.operators.evaluate import ranked_area
 from watchkit.operators.similarity import cosine_to_query, top_k_similar
 from watchkit.runtime import read_table
 from watchkit.sources import points as pts
@@ -83,6 +86,27 @@ def logreg_gradient_descent(
     return learn.weights_table(spark, weights, "weight")
 
 
+def logreg_holdout_evaluation(
+    spark: SparkSession, data_dir: str, train_share: float = 0.8, seed: int = 42, iterations: int = 5, step: float = 1.0
+) -> DataFrame:
+    """Fit logistic-regression weights on training points and classify held-out ones.
+
+    A point's side follows from a hash of its stored line, so equal lines share
+    one. Returns ``n_train, n_test, n_correct, accuracy, auc`` in one row.
+    """
+    valid = pts.classify_point_lines(_point_lines(spark, data_dir)).where("reason is null")
+    points = valid.select("label", "features", (unit_hash(seed, F.col("line")) < train_share).alias("trains"))
+    weights = learn.logreg_gradient_descent(points.where("trains"), DIMS, iterations, step)
+    positive = (F.col("label") > 0).alias("positive")
+    scored = points.where("not trains").select(positive, dot_literal(F.col("features"), weights).alias("score"))
+    right = F.count_if((F.col("score") > 0) == F.col("positive")).alias("n_correct")
+    n_train = points.where("trains").agg(F.count(F.lit(1)).alias("n_train"), F.lit(1).alias("_one"))
+    tested = scored.agg(F.count(F.lit(1)).alias("n_test"), right, F.lit(1).alias("_one"))
+    auc = F.lit(ranked_area(scored)).cast("double").alias("auc")
+    accuracy = F.try_divide("n_correct", "n_test").alias("accuracy")
+    return n_train.join(tested, "_one").select("n_train", "n_test", "n_correct", accuracy, auc)
+
+
 def feature_point_validation(spark: SparkSession, data_dir: str, dims: int = DIMS) -> DataFrame:
     """How many points are usable for clustering, and why the others are not.
 

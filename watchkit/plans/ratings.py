@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from watchkit.operators.influence import influence
 from watchkit.runtime import read_table, work_path
 from watchkit.sources import jsontext, members, ratings
 from watchkit.sources.files import describe, gzip_text_lines
@@ -276,3 +277,17 @@ SELECT CAST(row_number() OVER (ORDER BY ct DESC, fromUserId) AS INTEGER) AS rank
        (SELECT max(name) FROM mem WHERE mem.id = top.fromUserId) AS name, ct
 FROM top
 """
+
+
+def member_influence_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every member by the ratings they receive, those of highly scored members counting more.
+
+    A member passes their score on to the members they rate, in proportion to
+    their mean rating of each. Ratings of oneself and means of 0 or less do not
+    count. Each score lies within 0.1 % of the exact solution.
+    """
+    rated = rating_csv_typed_scan(spark, data_dir).where("fromUserId <> toUserId")
+    means = rated.groupBy(F.col("fromUserId").alias("a"), F.col("toUserId").alias("b")).agg(F.avg("rating").alias("weight"))
+    names = member_table_load(spark, data_dir).groupBy(F.col("id").cast("bigint").alias("id")).agg(F.max("name").alias("name"))
+    scores = influence(means.where("weight > 0").checkpoint())
+    return scores.join(names, "id", "left").select(F.col("id").alias("member_id"), "name", "score")
