@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from watchkit.llm.hashing import mix, prefix_hashes, span_hashes
 from watchkit.llm.membership import key_filter, may_hold, possible
-from watchkit.llm.storage import BLOCK_BYTES, stored, text_blocks
+from watchkit.llm.storage import BLOCK_BYTES, merged_parts, small_parts, stored, text_blocks
 from watchkit.llm.suffixes import sort_families
 from watchkit.runtime import read_table
 
@@ -95,7 +95,7 @@ def record(names: list[str], columns: list) -> pa.RecordBatch:
 
 def anchor_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each anchor occurs in a batch."""
-    for batch in batches:
+    for batch in merged_parts(batches):
         found = [surroundings(data, offsets, first)[0].anchor for first, _, data, offsets in text_blocks(batch.column("text"))]
         anchors, counts = np.unique(np.concatenate(found or [np.empty(0, np.uint64)]), return_counts=True)
         yield record(["anchor", "n"], [anchors.view(np.int64), counts.astype(np.int64)])
@@ -110,7 +110,7 @@ def repeated_surroundings(repeated):
     names = ["anchor", "content", "doc_id", "start", "end"]
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in merged_parts(batches):
             parts = [surroundings(data, offsets, first)[0] for first, _, data, offsets in text_blocks(batch.column("text"))]
             if not parts:
                 continue
@@ -139,7 +139,7 @@ def surrounding_bytes(wanted):
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in merged_parts(batches):
             rows: dict[tuple[int, int], tuple] = {}
             for first, _, data, offsets in text_blocks(batch.column("text")):
                 s, prefix = surroundings(data, offsets, first)
@@ -206,7 +206,7 @@ def anchor_strings(common):
     names = ["anchor", "string", "doc_id", "start", "end"]
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in merged_parts(batches):
             ids, parts = batch.column("doc_id").to_numpy(), []
             for first, _, data, offsets in text_blocks(batch.column("text")):
                 s, prefix = surroundings(data, offsets, first)
@@ -274,7 +274,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
 def cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Take each row's spans out of its text."""
-    for batch in batches:
+    for batch in small_parts(batches):
         rows = []
         for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist()):
             data, kept, end = (text or "").encode(), [], 0

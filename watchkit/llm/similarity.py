@@ -21,7 +21,7 @@ from watchkit.llm.components import connected
 from watchkit.llm.hashing import mix
 from watchkit.llm.membership import key_filter, matching, possible, without
 from watchkit.llm.shingles import shingle_sets
-from watchkit.llm.storage import stored
+from watchkit.llm.storage import merged_parts, small_parts, stored
 from watchkit.runtime import read_table
 
 WORDS = 5
@@ -44,10 +44,10 @@ def set_print(shingles: np.ndarray) -> int:
 
 
 def set_profiles(words: int):
-    """A task that describes each text's shingle set and names shingles frequent in a batch."""
+    """A task that describes each text's shingle set and names shingles frequent in a part of the texts."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in merged_parts(batches):
             sets = [s for _, s in shingle_sets(batch.column("text"), words)]
             prints = [set_print(s) for s in sets]
             yield pa.RecordBatch.from_arrays(
@@ -87,7 +87,7 @@ def index_entries(frequent, words: int, percent: int, shared=None):
 
     def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, counts = frequent.value
-        for batch in batches:
+        for batch in merged_parts(batches):
             entries: dict[int, np.ndarray] = {}
             places: dict[int, np.ndarray] = {}
             sizes: dict[int, int] = {}
@@ -137,7 +137,7 @@ def verified(pairs: DataFrame, docs: DataFrame, sets: DataFrame, words: int, per
     needed = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct().join(sets.select("set_id", "doc_id"), "set_id")
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_parts(batches):
             found = [s.view(np.int64) for _, s in shingle_sets(batch.column("text"), words)]
             yield pa.RecordBatch.from_arrays([batch.column("set_id"), pa.array(found, pa.list_(pa.int64()))], ["set_id", "shingles"])
 

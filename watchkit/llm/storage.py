@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame
 from watchkit.runtime import work_path
 
 #: Bytes of text a task turns into number arrays at a time (a longer text forms a block alone).
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 #: Rows and bytes of an Arrow batch that a task works on at a time (a larger row forms a part alone).
 PART_ROWS, PART_BYTES = 1000, 2 << 20
+#: The same for tasks that bring equal rows of a part together before they are shuffled.
+MERGED_ROWS, MERGED_BYTES = 2000, 4 << 20
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -30,14 +32,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def small_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def small_parts(
+    batches: Iterator[pa.RecordBatch], most_rows: int = PART_ROWS, most_bytes: int = PART_BYTES
+) -> Iterator[pa.RecordBatch]:
     """Cut batches into parts of bounded size, so that what a task holds does not grow with them.
 
     After the last part, memory that the worker no longer uses goes back to the
     machine, as the worker stays alive and shares it with the executor's heap.
     """
     for batch in batches:
-        rows = max(1, min(PART_ROWS, PART_BYTES * batch.num_rows // max(1, batch.nbytes)))
+        rows = max(1, min(most_rows, most_bytes * batch.num_rows // max(1, batch.nbytes)))
         for first in range(0, batch.num_rows, rows):
             yield batch.slice(first, rows)
     batch = None
@@ -47,6 +51,11 @@ def small_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trim(0)
 
 
+def merged_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Larger parts, for tasks that add up or drop equal rows within each."""
+    return small_parts(batches, MERGED_ROWS, MERGED_BYTES)
+
+
 def text_blocks(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Cut a text column into blocks of whole texts: (first row, end row, bytes, offsets).
 

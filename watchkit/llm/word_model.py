@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchkit.llm.shingles import LOWER, word_hashes
-from watchkit.llm.storage import stored, text_blocks
+from watchkit.llm.storage import merged_parts, small_parts, stored, text_blocks
 from watchkit.runtime import read_table
 
 DISCOUNT, STRENGTH = 0.7, 1.0
@@ -62,12 +62,6 @@ def placed_words(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndar
     return np.concatenate(words), np.concatenate(contexts), np.concatenate(rows)
 
 
-def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for whole in batches:
-        for i in range(0, whole.num_rows, 5000):
-            yield whole.slice(i, 5000)
-
-
 def group_of(word: np.ndarray, groups: int) -> np.ndarray:
     return (word >> np.uint64(32)).astype(np.int64) % groups
 
@@ -103,7 +97,7 @@ def pair_counts(groups: int):
     """A task that counts the pairs of word and context in a batch of texts, packed by group."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in merged_parts(batches):
             word, context, row = placed_words(batch)
             trained = ~batch.column("held_out").to_numpy(zero_copy_only=False)[row]
             pairs = added_up([(word, context, trained.astype(np.int64), np.ones(len(word), np.int64))])
@@ -118,7 +112,7 @@ def pair_counts(groups: int):
 def summed_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add up the counts of each group; what is held grows with the distinct pairs only."""
     held: dict[int, list[tuple]] = {}
-    for batch in batches:
+    for batch in small_parts(batches):
         for i in range(batch.num_rows):
             row = batch.slice(i, 1).to_pylist()[0]
             parts = held.setdefault(row["part"], [])
@@ -135,7 +129,7 @@ def occurrences(groups: int, common):
     names = ["part", "words", "uses", "places", "contexts", "documents", "held_out"]
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in merged_parts(batches):
             word, context, row = placed_words(batch)
             rare = ~np.isin(word, common.value.words)
             word, context, row = word[rare], context[rare], row[rare]
@@ -218,7 +212,7 @@ class Seating:
 def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     """All occurrences of a group's words, for each group in the partition."""
     held: dict[int, list[dict]] = {}
-    for batch in batches:
+    for batch in small_parts(batches):
         for row in batch.to_pylist():
             held.setdefault(row["part"], []).append(row)
     while held:
@@ -245,7 +239,7 @@ def restaurant_totals(shared):
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (r for batch in batches for r in batch.to_pylist()):
+        for row in (r for batch in small_parts(batches) for r in batch.to_pylist()):
             names, word, context, counts = trained_pairs(row)
             if not len(word):
                 continue
@@ -291,7 +285,7 @@ def common_scores(shared, most: int):
     """A task that scores the words with more than ``most`` uses, one row for each."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (r for batch in batches for r in batch.to_pylist()):
+        for row in (r for batch in small_parts(batches) for r in batch.to_pylist()):
             word, context, trained, uses = read_pairs(row)
             first = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
             for a, b in zip(first, np.append(first[1:], len(word))):
@@ -329,7 +323,7 @@ def scores_of_common_words(shared, common):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, totals = common.value, shared.value
         base = np.log10((known.seen + 0.5) / (totals[0, :PAIRS].sum() + 0.5 * (totals[1, ROOT] + 1)))
-        for batch in slices(batches):
+        for batch in merged_parts(batches):
             word, context, row = placed_words(batch)
             some = np.isin(word, known.words)
             at, row = np.searchsorted(known.words, word[some]), row[some]
