@@ -236,3 +236,9 @@ def test_user_ids_survive_repartitioning(spark, sf0001):
     a = sorted(tuple(r) for r in ix.snapshot_interactions(features, 20260314).collect())
     b = sorted(tuple(r) for r in ix.snapshot_interactions(features.repartition(7), 20260314).collect())
     assert a == b
+
+
+def test_users_are_counted_without_numbering_them(spark, sf0001):
+    for job in (watch.interaction_summary, watch.unit_total_users, watch.unit_weight_users, watch.user_total_weight_histogram, watch.snapshot_profile_report):
+        plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+        assert "rangepartitioning" not in plan and "ExistingRDD" not in plan and "user_id" not in plan, job.__name__

@@ -138,8 +138,11 @@ def test_unit_and_heavy_user_counts(spark):
         [(0, 1, 0.5), (0, 2, 0.5), (1, 1, 1.0), (1, 2, 2.0), (2, 3, 1.0), (2, 3, 1.0), (3, 1, 20.0), (4, 1, 20.5)],
         "user_id int, item_id int, weight double",
     )
-    assert ix.unit_total_users(inter).first().n == 1
-    assert ix.unit_weight_users(inter).first().n == 2
+    users = ix.user_weights(spark.createDataFrame([("1:0.5 2:0.5",), ("1:1 2:2",), ("3:1  3:1",), ("1:20",), ("1:20.5 x",), ("",), (None,)], "feature string"))
+    assert ix.unit_total_users(users).first().n == 1
+    assert ix.unit_weight_users(users).first().n == 2
+    assert {tuple(r) for r in ix.user_total_histogram(users).collect()} == {(1.0, 1), (3.0, 1), (2.0, 1), (20.0, 1), (20.5, 1)}
+    assert tuple(ix.snapshot_profile(users, inter).first()) == (8, 5, 3, 1, 2, 1, 0, 3)
     assert [r.user_id for r in ix.heavy_users(inter).collect()] == [4]
     assert ix.singleton_item_count(inter).first().n == 0
 

@@ -87,13 +87,25 @@ def device_dictionary(indexed_users: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def interaction_summary(interactions: DataFrame) -> DataFrame:
-    """One row: ``n_rows``, exact distinct ``n_users`` and ``n_items``."""
-    return interactions.agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct("user_id").alias("n_users"),
-        F.count_distinct("item_id").alias("n_items"),
-    )
+def user_weights(rows: DataFrame) -> DataFrame:
+    """``items, total, weights``: what each stored history row with valid tokens adds up to.
+
+    A user is one stored row, so figures that name no user need neither user ids
+    nor a shuffle by user.
+    """
+    tokens = rows.select(F.filter(nonempty_tokens(F.col("feature")), token_is_valid).alias("tokens")).where(F.size("tokens") > 0)
+    weights = tokens.select(F.size("tokens").alias("items"), F.transform("tokens", token_weight).alias("weights"))
+    total = F.aggregate("weights", F.lit(0.0), lambda sum_, w: sum_ + w)
+    return weights.select("items", total.alias("total"), "weights")
+
+
+def interaction_summary(users: DataFrame, items: DataFrame) -> DataFrame:
+    """One row ``n_rows, n_users, n_items`` from :func:`user_weights` and the ``item_id`` of all interactions."""
+    one = F.lit(1).alias("_one")  # both sides have a single row
+    n_rows = F.coalesce(F.sum("items"), F.lit(0)).cast("bigint").alias("n_rows")
+    by_user = users.agg(n_rows, F.count(F.lit(1)).alias("n_users")).select("*", one)
+    by_item = items.agg(F.count_distinct("item_id").alias("n_items")).select("*", one)
+    return by_user.join(by_item, "_one").select("n_rows", "n_users", "n_items")
 
 
 def user_totals(interactions: DataFrame) -> DataFrame:
@@ -106,14 +118,14 @@ def item_counts(interactions: DataFrame) -> DataFrame:
     return interactions.groupBy("item_id").agg(F.count(F.lit(1)).alias("n"))
 
 
-def unit_total_users(interactions: DataFrame, total: float = 1.0) -> DataFrame:
-    """One row ``n``: users whose weights sum exactly to ``total``."""
-    return user_totals(interactions).agg(F.count_if(F.col("total") == F.lit(float(total))).alias("n"))
+def unit_total_users(users: DataFrame, total: float = 1.0) -> DataFrame:
+    """One row ``n``: users whose ``total`` is exactly the given one."""
+    return users.agg(F.count_if(F.col("total") == F.lit(float(total))).alias("n"))
 
 
-def unit_weight_users(interactions: DataFrame, weight: float = 1.0) -> DataFrame:
-    """One row ``n``: distinct users with any row of exactly ``weight``."""
-    return interactions.where(F.col("weight") == F.lit(float(weight))).agg(F.count_distinct("user_id").alias("n"))
+def unit_weight_users(users: DataFrame, weight: float = 1.0) -> DataFrame:
+    """One row ``n``: users with any of their ``weights`` exactly ``weight``."""
+    return users.agg(F.count_if(F.array_contains("weights", float(weight))).alias("n"))
 
 
 def heavy_users(interactions: DataFrame, above: float = 20.0) -> DataFrame:
@@ -131,31 +143,25 @@ def long_tail_items(interactions: DataFrame, below: int = 1910) -> DataFrame:
     return item_counts(interactions).where(F.col("n") < F.lit(below)).orderBy("n", "item_id")
 
 
-def user_total_histogram(interactions: DataFrame) -> DataFrame:
+def user_total_histogram(users: DataFrame) -> DataFrame:
     """``total, n_users``: how many users reach each summed weight."""
-    return user_totals(interactions).groupBy("total").agg(F.count(F.lit(1)).alias("n_users"))
+    return users.groupBy("total").agg(F.count(F.lit(1)).alias("n_users"))
 
 
-def snapshot_profile(interactions: DataFrame, above: float = 20.0, below: int = 1910) -> DataFrame:
+def snapshot_profile(users: DataFrame, item_rows: DataFrame, above: float = 20.0, below: int = 1910) -> DataFrame:
     """All the pre-training figures of one snapshot in one row.
 
-    One aggregation per user and one per item, each with partial
-    aggregation before its shuffle; every figure is read off those two
-    results, so the interactions are scanned twice in total.
+    The figures of :func:`user_weights` rows need no shuffle, those of the
+    ``item_id`` rows one with partial aggregation before it.
     """
-    users = (
-        interactions.groupBy("user_id")
-        .agg(F.sum("weight").alias("total"), F.max((F.col("weight") == F.lit(1.0)).cast("int")).alias("unit"))
-        .agg(
-            F.count(F.lit(1)).alias("n_users"),
-            F.count_if(F.col("total") == F.lit(1.0)).alias("unit_total_users"),
-            F.count_if(F.col("unit") == 1).alias("unit_weight_users"),
-            F.count_if(F.col("total") > F.lit(float(above))).alias("heavy_users"),
-        )
-        .withColumn("_one", F.lit(1))
-    )
+    users = users.agg(
+        F.count(F.lit(1)).alias("n_users"),
+        F.count_if(F.col("total") == F.lit(1.0)).alias("unit_total_users"),
+        F.count_if(F.array_contains("weights", 1.0)).alias("unit_weight_users"),
+        F.count_if(F.col("total") > F.lit(float(above))).alias("heavy_users"),
+    ).withColumn("_one", F.lit(1))
     items = (
-        item_counts(interactions)
+        item_counts(item_rows)
         .agg(
             F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_rows"),
             F.count(F.lit(1)).alias("n_items"),

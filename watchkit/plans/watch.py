@@ -50,6 +50,11 @@ def _snapshot_items(spark: SparkSession, data_dir: str, date: int) -> DataFrame:
     return ix.parse_interactions(ix.snapshot(_features(spark, data_dir), date), [])
 
 
+def _snapshot_users(spark: SparkSession, data_dir: str, date: int) -> DataFrame:
+    """What each history of one date adds up to, without user ids."""
+    return ix.user_weights(ix.snapshot(_features(spark, data_dir), date))
+
+
 def _all_item_rows(features: DataFrame) -> DataFrame:
     """``stat_date, item_id`` per valid token of every date (no user ids needed)."""
     return ix.parse_interactions(features, ["stat_date"]).select("stat_date", "item_id")
@@ -151,7 +156,7 @@ SELECT imei, max(user_id) AS user_id FROM snap WHERE imei IS NOT NULL GROUP BY i
 
 def interaction_summary(spark: SparkSession, data_dir: str, date: int = DEFAULT_DATE) -> DataFrame:
     """Rows, distinct users and distinct items of one snapshot."""
-    return ix.interaction_summary(snapshot_interactions(spark, data_dir, date))
+    return ix.interaction_summary(_snapshot_users(spark, data_dir, date), _snapshot_items(spark, data_dir, date))
 
 
 INTERACTION_SUMMARY_SQL = SNAPSHOT_INTERACTIONS_CTE + """
@@ -162,7 +167,7 @@ FROM interactions
 
 def unit_total_users(spark: SparkSession, data_dir: str, date: int = DEFAULT_DATE, total: float = 1.0) -> DataFrame:
     """Users whose weights sum exactly to ``total``."""
-    return ix.unit_total_users(snapshot_interactions(spark, data_dir, date), total)
+    return ix.unit_total_users(_snapshot_users(spark, data_dir, date), total)
 
 
 UNIT_TOTAL_USERS_SQL = SNAPSHOT_INTERACTIONS_CTE + "SELECT count(*) FILTER (WHERE total = 1.0) AS n FROM user_totals"
@@ -170,7 +175,7 @@ UNIT_TOTAL_USERS_SQL = SNAPSHOT_INTERACTIONS_CTE + "SELECT count(*) FILTER (WHER
 
 def unit_weight_users(spark: SparkSession, data_dir: str, date: int = DEFAULT_DATE, weight: float = 1.0) -> DataFrame:
     """Users with at least one interaction of exactly ``weight``."""
-    return ix.unit_weight_users(snapshot_interactions(spark, data_dir, date), weight)
+    return ix.unit_weight_users(_snapshot_users(spark, data_dir, date), weight)
 
 
 UNIT_WEIGHT_USERS_SQL = SNAPSHOT_INTERACTIONS_CTE + (
@@ -206,7 +211,7 @@ LONG_TAIL_ITEMS_SQL = SNAPSHOT_INTERACTIONS_CTE + (
 
 def user_total_weight_histogram(spark: SparkSession, data_dir: str, date: int = DEFAULT_DATE) -> DataFrame:
     """How many users reach each summed weight."""
-    return ix.user_total_histogram(snapshot_interactions(spark, data_dir, date))
+    return ix.user_total_histogram(_snapshot_users(spark, data_dir, date))
 
 
 USER_TOTAL_WEIGHT_HISTOGRAM_SQL = SNAPSHOT_INTERACTIONS_CTE + (
@@ -216,8 +221,7 @@ USER_TOTAL_WEIGHT_HISTOGRAM_SQL = SNAPSHOT_INTERACTIONS_CTE + (
 
 def snapshot_profile_report(spark: SparkSession, data_dir: str, date: int = DEFAULT_DATE) -> DataFrame:
     """Sizes, light and heavy users and rare items of one snapshot, in one row."""
-    inter = snapshot_interactions(spark, data_dir, date)
-    return ix.snapshot_profile(inter)
+    return ix.snapshot_profile(_snapshot_users(spark, data_dir, date), _snapshot_items(spark, data_dir, date))
 
 
 SNAPSHOT_PROFILE_REPORT_SQL = SNAPSHOT_INTERACTIONS_CTE + """
