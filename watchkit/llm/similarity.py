@@ -1,8 +1,10 @@
 """Group documents whose sets of word shingles are similar, without losing a link.
 
 Two similar sets share one of their rarest shingles, so sets meet in the index
-lists of those shingles only. In every list all sets are compared with one of
-them, the hub. What is known about the hub then answers for the others: sets
+lists of those shingles only. Every list has a hub, one of its sets. Each set is
+first compared with the hub it shares most lists with, which is often highly
+similar, and lists whose sets are then all in one group are done. In the other
+lists all sets are compared with the hub. What is known about the hub then answers for the others: sets
 linked to it are in its group already, and sets far from it cannot be linked to
 sets near it. Only the pairs left over are compared with each other. Bit
 signatures give an upper bound of a pair's similarity and skip most comparisons.
@@ -183,10 +185,20 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     )
     met = stored(entries.join(lists, "shingle").distinct(), "shingle_lists")
 
+    # First each set meets the hub it shares most lists with. Lists that one group then fills have nothing left to tell.
+    alike = met.where("set_id <> hub").groupBy("set_id", "hub").agg(F.count(F.lit(1)).alias("lists"))
+    first = alike.groupBy(F.col("set_id").alias("a")).agg(F.max(F.struct("lists", "hub"))["hub"].alias("b"))
+    first = stored(compared(first, sets, percent).where("likely").select("a", "b"), "first_pairs")
+    first_links = stored(verified(first, docs, sets, words, percent), "first_links")
+    filled = met.join(connected(first_links).withColumnRenamed("id", "set_id"), "set_id", "left").groupBy("shingle")
+    component = F.coalesce("component", "set_id")
+    mixed = filled.agg(F.min(component).alias("least"), F.max(component).alias("most")).where("least < most").select("shingle")
+    met = stored(met.join(mixed, "shingle"), "mixed_lists")
+
     to_hub = compared(met.where("set_id <> hub").select(F.col("set_id").alias("a"), F.col("hub").alias("b")).distinct(), sets, percent)
     to_hub = stored(to_hub, "hub_distances")
     links = stored(verified(to_hub.where("likely").select("a", "b"), docs, sets, words, percent), "hub_links")
-    groups = connected(links)
+    groups = connected(links.union(first_links))
 
     # What the hub does not answer: pairs of sets not linked to it, and near ones against its links.
     near = F.col("apart") <= 2 * (1 - percent / 100)
@@ -206,7 +218,7 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     left_over = stored(compared(open_pairs, sets, percent).where("likely").select("a", "b"), "open_pairs")
     more = verified(left_over, docs, sets, words, percent)
 
-    members = connected(links.union(more)).withColumnRenamed("id", "set_id")
+    members = connected(links.union(first_links).union(more)).withColumnRenamed("id", "set_id")
     placed = sets.select("set_id", "doc_id").join(members, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     smallest = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     ids = placed.join(smallest, "component").select("set_id", "component_id")
