@@ -2,7 +2,8 @@
 
 Two similar sets share one of their rarest shingles, so sets meet in the index
 lists of those shingles only. In every list all sets are compared with one of
-them, the hub. What is known about the hub then answers for the others: sets
+them, the hub: the set with the fewest shingles that no other set is listed
+under, so that among near copies it is close to the text they all come from. What is known about the hub then answers for the others: sets
 linked to it are in its group already, and sets far from it cannot be linked to
 sets near it. Only the pairs left over are compared with each other. Bit
 signatures give an upper bound of a pair's similarity and skip most comparisons.
@@ -82,7 +83,8 @@ def index_entries(frequent, words: int, percent: int, shared=None):
     """A task that lists each set under the shingles that a similar set must share one of.
 
     With ``shared``, a filter of shingles that several sets are listed under,
-    entries under other shingles are left out.
+    entries under other shingles are left out. ``place`` orders sets by how many
+    entries that were, then by a part of their id.
     """
 
     def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,6 +93,7 @@ def index_entries(frequent, words: int, percent: int, shared=None):
             entries: dict[int, np.ndarray] = {}
             places: dict[int, np.ndarray] = {}
             sizes: dict[int, int] = {}
+            alone: dict[int, int] = {}
             for _, s in shingle_sets(batch.column("text"), words):
                 if len(s) and (name := set_print(s)) not in entries:
                     place = np.minimum(np.searchsorted(known, s), len(known) - 1)
@@ -99,12 +102,13 @@ def index_entries(frequent, words: int, percent: int, shared=None):
                     sizes[name] = len(s)
                     places[name] = np.arange(len(listed)) if shared is None else np.flatnonzero(possible(shared.value, listed))
                     entries[name] = listed[places[name]]
+                    alone[name] = min(len(listed) - len(entries[name]), (1 << 15) - 1) << 48 | name & ((1 << 48) - 1)
             if entries:
                 listed = [len(e) for e in entries.values()]
-                ids, n = (np.repeat(np.array(x, np.int64), listed) for x in (list(entries), list(sizes.values())))
+                ids, n, order = (np.repeat(np.array(list(x), np.int64), listed) for x in (entries, sizes.values(), alone.values()))
                 shingle, place = (np.concatenate(list(x.values())) for x in (entries, places))
-                columns = [pa.array(x) for x in (shingle, ids, n - place)]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(n)], ["shingle", "set_id", "rest", "n"])
+                columns = [pa.array(x) for x in (shingle, ids, n - place, n, order)]
+                yield pa.RecordBatch.from_arrays(columns, ["shingle", "set_id", "rest", "n", "place"])
 
     return enter
 
@@ -175,25 +179,29 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     shared = spark.sparkContext.broadcast((known[order], np.append(frequent["n"].to_numpy(np.int64), 0)[order]))
 
     texts = docs.where("doc_id is not null").select("text")
-    entries = texts.mapInArrow(index_entries(shared, words, percent), "shingle long, set_id long, rest long, n long")
-    lists = entries.groupBy("shingle").agg(F.min("set_id").alias("hub"), F.max("set_id").alias("last")).where("hub < last")
-    lists = stored(lists.select("shingle", "hub"), "shared_shingles")
-    entries = texts.mapInArrow(
-        index_entries(shared, words, percent, key_filter(lists.select("shingle"))), "shingle long, set_id long, rest long, n long"
-    )
-    met = stored(entries.join(lists, "shingle").distinct(), "shingle_lists")
-
-    to_hub = compared(met.where("set_id <> hub").select(F.col("set_id").alias("a"), F.col("hub").alias("b")).distinct(), sets, percent)
+    shape = "shingle long, set_id long, rest long, n long, place long"
+    entries = texts.mapInArrow(index_entries(shared, words, percent), shape)
+    several = entries.groupBy("shingle").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last")).where("first < last")
+    entries = texts.mapInArrow(index_entries(shared, words, percent, key_filter(several.select("shingle"))), shape)
+    lists = stored(entries.distinct(), "shingle_lists")
+    hub = F.min_by("set_id", "place").alias("hub"), F.min_by("n", "place").alias("hub_n"), F.count("*").alias("sets")
+    hubs = stored(lists.groupBy("shingle").agg(*hub).where("sets > 1"), "hubs")
+    met = lists.drop("place").join(hubs, "shingle").where("set_id <> hub")
+
+    # Sets of very different sizes are neither linked nor near.
+    like_size = 100 * F.least("n", "hub_n") >= (2 * percent - 100) * F.greatest("n", "hub_n")
+    to_hub = compared(met.where(like_size).select(F.col("set_id").alias("a"), F.col("hub").alias("b")).distinct(), sets, percent)
     to_hub = stored(to_hub, "hub_distances")
     links = stored(verified(to_hub.where("likely").select("a", "b"), docs, sets, words, percent), "hub_links")
     groups = connected(links)
 
-    # What the hub does not answer: pairs of sets not linked to it, and near ones against its links.
+    # What the hub does not answer: pairs of other sets, not linked to it, and near ones against its links.
     near = F.col("apart") <= 2 * (1 - percent / 100)
     seen = to_hub.join(links.withColumn("linked", F.lit(True)), ["a", "b"], "left").select(
         F.col("a").alias("set_id"), F.col("b").alias("hub"), F.coalesce("linked", F.lit(False)).alias("linked"), near.alias("near")
     )
-    grouped = met.join(seen, ["set_id", "hub"]).join(groups.withColumnRenamed("id", "set_id"), "set_id", "left")
+    grouped = met.where("sets > 2").join(seen, ["set_id", "hub"], "left").fillna(False, ["linked", "near"])
+    grouped = grouped.join(groups.withColumnRenamed("id", "set_id"), "set_id", "left")
     grouped = grouped.select("shingle", "set_id", "n", "rest", "linked", "near", F.coalesce("component", "set_id").alias("component"))
     one, two = (grouped.select("shingle", *(F.col(c).alias(f"{c}_{k}") for c in grouped.columns[1:])) for k in "ab")
     open_pairs = one.where("not linked_a").join(two, "shingle").where(
