@@ -269,6 +269,14 @@ def test_kmeans_seeds_skip_repeated_vectors_and_need_k(spark):
         learn.kmeans_initial_centers(pts, 4)
 
 
+def test_kmeans_seeds_look_past_many_repeats(spark):
+    rows = [(i, [1.0, 2.0]) for i in range(20)] + [(20, [float("nan"), 0.0]), (21, [float("nan"), -0.0]), (22, [3.0, 4.0])]
+    pts = spark.createDataFrame(rows, "point_id long, features array<double>")
+    seeds = learn.kmeans_initial_centers(pts, 3)
+    assert [seeds[0], seeds[2]] == [[1.0, 2.0], [3.0, 4.0]]
+    assert np.isnan(seeds[1][0])
+
+
 def test_kmeans_matches_numpy(spark):
     # Both per-round strategies: array lambdas (small inputs) and generated arithmetic.
     rng = np.random.default_rng(11)

@@ -74,20 +74,27 @@ def kmeans_initial_centers(
 ) -> list[list[float]]:
     """The first ``k`` distinct coordinate vectors in ascending point id order.
 
-    Each distinct vector is represented by its smallest point id (one
-    grouped aggregation), and the k smallest of those are taken without a
-    full sort. Vectors are read from ``features``, or from the double
-    columns ``coords`` when given. Fails when fewer than k distinct vectors
-    exist.
+    Each pass takes the ``k`` points of smallest id among those that do not
+    repeat a chosen vector. A pass finds at least one new vector, mostly all
+    of them, and moves no more than ``k`` rows of each task. Vectors are read
+    from ``features``, or from the double columns ``coords`` when given.
+    Fails when fewer than k distinct vectors exist.
     """
-    keys = list(coords) if coords else ["features"]
-    firsts = points.groupBy(*keys).agg(F.min(id_col).alias("_first"))
-    chosen = firsts.orderBy("_first").limit(k).collect()
-    if len(chosen) < k:
-        raise ValueError(f"k-means needs {k} distinct points, found {len(chosen)}")
-    if coords:
-        return [[float(r[c]) for c in coords] for r in chosen]
-    return [[float(v) for v in r["features"]] for r in chosen]
+    vector = F.array(*coords) if coords else F.col("features")
+    vectors = points.select(id_col, vector.cast("array<double>").alias("_vector"))
+    chosen: dict[tuple, list[float]] = {}
+    while len(chosen) < k:
+        seeds = [F.array(*[F.lit(v).cast("double") for v in seed]) for seed in chosen.values()]
+        rest = vectors.where(~F.col("_vector").isin(seeds)) if seeds else vectors
+        found = rest.orderBy(id_col).limit(k).collect()
+        if not found:
+            raise ValueError(f"k-means needs {k} distinct points, found {len(chosen)}")
+        for row in found:
+            # Equal as in SQL: NaN equals NaN, and -0.0 equals 0.0.
+            key = tuple("NaN" if math.isnan(v) else v for v in row["_vector"])
+            if len(chosen) < k:
+                chosen.setdefault(key, list(row["_vector"]))
+    return list(chosen.values())
 
 
 def _sql_double(v: float) -> str:
