@@ -35,6 +35,27 @@ def test_tied_items_are_refilled_by_smallest_id(spark, tied_model):
     assert lists == {1: [2, 1, *range(100, 108)], 2: [1, 101, 102, *range(104, 111)]}
 
 
+def test_blocks_of_users_and_items_give_the_lists_of_all_pairs(spark, tied_model, monkeypatch):
+    draw = np.random.default_rng(3)
+    vectors = {side: draw.normal(size=(n, 2)).astype(np.float32) for side, n in (("user", 7), ("item", 50))}
+    path = work_path(spark, "blocks_model")
+    tied_model.write().save(path)
+    for side, x in vectors.items():
+        rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "id int, features array<float>")
+        rows.write.mode("overwrite").parquet(f"{path}/{side}Factors")
+    model = ALSModel.load(path)
+    seen = {u: set(range(0, 50, u + 1)) for u in range(1, 7)} | {0: set(range(48))}
+    history = spark.createDataFrame([(u, i) for u, items in seen.items() for i in items], "user_id int, item_id int")
+    monkeypatch.setattr(recommend, "USERS_TOGETHER", 3)
+    monkeypatch.setattr(recommend, "ITEMS_TOGETHER", 8)
+    monkeypatch.setattr(ALSModel, "recommendForUserSubset", lambda *_: pytest.fail("asks for lists as long as the histories"))
+    found: dict[int, list[int]] = {}
+    for r in recommend.recommend_unseen_refilled(model, history, k=4).orderBy("user_id", "rank").collect():
+        found.setdefault(r.user_id, []).append(r.item_id)
+    score = vectors["user"].astype(float) @ vectors["item"].T.astype(float)
+    assert found == {u: sorted(set(range(50)) - seen[u], key=lambda i: (-score[u, i], i))[:4] for u in range(7)}
+
+
 def test_quality_of_a_hand_worked_case(spark):
     lists = spark.createDataFrame([(1, 1, 10), (1, 2, 11), (1, 3, 12), (2, 1, 10), (2, 2, 13), (9, 1, 77)], "user_id int, rank int, item_id int")
     relevant = spark.createDataFrame([(1, 11), (1, 12), (1, 50), (1, 51), (2, 10), (3, 10)], "user_id int, item_id int")

@@ -13,13 +13,18 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchkit.functions.vectors import dot
 from watchkit.operators.indexing import assign_row_index
 from watchkit.runtime import work_path
 
+#: Users and items that one task scores against each other.
+USERS_TOGETHER, ITEMS_TOGETHER = 20_000, 20_000
+#: Users whose scores a task holds at a time, and pairs that it scores exactly at a time.
+USERS_AT_ONCE, PAIRS_AT_ONCE = 200, 50_000
+
 
 def pair_weights(interactions: DataFrame) -> DataFrame:
     """``user_id, item_id, weight`` with one row per pair, weights summed.
@@ -102,98 +107,93 @@ def predict_pairs(user_factors: DataFrame, item_factors: DataFrame, pairs: DataF
 def recommend_top_k(model: ALSModel, k: int = 10, users: DataFrame | None = None) -> DataFrame:
     """``user_id, rank, item_id, score``: each user's k best items, seen items included.
 
-    Uses ALS's blocked recommender, which multiplies blocks of user and item
-    factors and keeps only a bounded top-k per user and block before any
-    shuffle, instead of materializing all user-item pairs. Ranks follow score
-    descending, then item id ascending. The recommender keeps any of the items
-    tied at its depth, so users whose last item still ties with their k-th are
-    asked for four times as many until the tie is complete.
+    Ranks follow score descending, then item id ascending.
     """
-    spark = model.userFactors.sparkSession
-    n_items, depth = model.itemFactors.count(), k + 1
-    w = Window.partitionBy("user_id").orderBy(F.desc("score"), F.asc("item_id"))
-    whole = Window.partitionBy("user_id")
-    found = None
-    while True:
-        recs = model.recommendForAllUsers(depth) if users is None else model.recommendForUserSubset(users, depth)
-        ranked = _explode_recommendations(recs).withColumn("rank", F.row_number().over(w))
-        kth = F.max(F.when(F.col("rank") == k, F.col("score"))).over(whole)
-        path = work_path(spark, "recommendations")
-        open_tie = F.coalesce(F.min("score").over(whole) == kth, F.lit(False)) & F.lit(depth < n_items)
-        ranked.withColumn("open", open_tie).where(F.col("rank") <= k).write.parquet(path)
-        written = spark.read.parquet(path)
-        closed = written.where("not open").select("user_id", "rank", "item_id", "score")
-        found = closed if found is None else found.unionByName(closed)
-        users = written.where("open").select("user_id").distinct()
-        if depth >= n_items or users.isEmpty():
-            return found
-        depth = min(4 * depth, n_items)
-
-
-def _explode_recommendations(recs: DataFrame, *more: Column) -> DataFrame:
-    rows = recs.select(F.col("user_id").cast("int").alias("user_id"), F.explode("recommendations").alias("r"), *more)
-    return rows.select(
-        "user_id", F.col("r.item_id").cast("int").alias("item_id"), F.col("r.rating").cast("double").alias("score"), *rows.columns[2:]
-    )
+    return _best_items(model, k, users, None)
 
 
-def recommend_unseen_refilled(
-    model: ALSModel, history: DataFrame, k: int = 10, users: DataFrame | None = None, growth: int = 4
-) -> DataFrame:
+def recommend_unseen_refilled(model: ALSModel, history: DataFrame, k: int = 10, users: DataFrame | None = None) -> DataFrame:
     """``user_id, rank, item_id, score``: each user's k best items among those not in ``history``.
 
     Unlike dropping seen items from a fixed top k, every user gets k items
-    whenever the model knows k items the user has not seen. A user who has
-    seen m of the model's items finds the answer among the model's top
-    ``k + m``. Users are put in depth tiers ``k * growth**t`` (the smallest
-    tier holding ``k + m``), and each tier is one blocked top-k pass over its
-    users, so no user-by-item product is built and a user's candidates are
-    fewer than ``growth * (k + m)``: the work is linear in users plus
-    interactions. There are at most ``log(items / k) / log(growth) + 1``
-    tiers, each one Spark job. Ranks follow score descending, then item id
-    ascending. A pass asks for one item more than its tier needs; users whose
-    last item still ties with their k-th unseen one move on to the next tier,
-    so that ties are complete.
+    whenever the model knows k items the user has not seen. Seen items are left
+    out while a user is scored, so a long history costs no longer list. Ranks
+    follow score descending, then item id ascending.
     """
-    spark = model.userFactors.sparkSession
-    item_ids = model.itemFactors.select(F.col("id").cast("int").alias("item_id"))
-    n_items = item_ids.count()
-    seen = history.select("user_id", "item_id").distinct()
-    # Only seen items the model can recommend push a user's answer deeper.
-    known = seen.join(item_ids, "item_id")
-    m = known.groupBy("user_id").agg(F.count(F.lit(1)).alias("_m"))
-    targets = (
-        model.userFactors.select(F.col("id").cast("int").alias("user_id"))
-        if users is None
-        else users.select(F.col("user_id").cast("int")).distinct()
-    )
-    need = F.lit(k) + F.coalesce(F.col("_m"), F.lit(0))
-    tier = F.greatest(F.lit(0), F.ceil(F.log(float(growth), need / F.lit(k)) - F.lit(1e-9))).cast("int")
-    tiers = targets.join(m, "user_id", "left").select("user_id", tier.alias("_tier")).checkpoint(eager=True)
-    # Bounded by log(items / k) / log(growth) + 1 distinct values.
-    levels = {int(r[0]) for r in tiers.select("_tier").distinct().collect()}
-    found = spark.createDataFrame([], "user_id int, rank int, item_id int, score double")
-    best = Window.partitionBy("user_id").orderBy(F.desc("score"), F.asc("item_id"))
-    tied, level = None, 0
-    while n_items and (tied is not None or level <= max(levels, default=-1)):
-        asked = tiers.where(F.col("_tier") == level).select("user_id")
-        asked = asked if tied is None else asked.unionByName(tied)
-        if tied is not None or level in levels:
-            depth = min(k * growth**level + 1, n_items)
-            recs = model.recommendForUserSubset(asked, depth)
-            least = F.array_min(F.transform("recommendations", lambda r: r["rating"])).cast("double").alias("_least")
-            lists = _explode_recommendations(recs, least).join(seen, ["user_id", "item_id"], "left_anti")
-            path = work_path(spark, "unseen_recommendations")
-            lists.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).write.parquet(path)
-            written = spark.read.parquet(path)
-            # Lists that end before the k-th item are complete or cut by a tie as well.
-            ends = written.groupBy("user_id").agg(F.min("score").alias("_kth"), F.first("_least").alias("_least"))
-            open_ties = ends.where(F.col("_kth") <= F.col("_least")).where(F.lit(depth < n_items)).select("user_id")
-            closed = written.join(open_ties, "user_id", "left_anti")
-            found = found.unionByName(closed.select("user_id", F.col("rank").cast("int").alias("rank"), "item_id", "score"))
-            tied = None if open_ties.isEmpty() else open_ties
-        level += 1
-    return found
+    return _best_items(model, k, users, history)
+
+
+def _best_items(model: ALSModel, k: int, users: DataFrame | None, history: DataFrame | None) -> DataFrame:
+    """Score blocks of users against blocks of items, and rank the k best items of each block.
+
+    Both blocks of a task are bounded, and a user leaves it with k items, so
+    neither memory nor the rows sent on depend on how many items there are or how
+    many a user has seen.
+    """
+    asked = model.userFactors.select(F.col("id").cast("int").alias("user_id"), "features")
+    items = model.itemFactors.select(F.col("id").cast("int").alias("item_id"), "features")
+    if users is not None:
+        asked = asked.join(users.select(F.col("user_id").cast("int")).distinct(), "user_id", "left_semi")
+    user_blocks = F.lit(-(-model.userFactors.count() // USERS_TOGETHER) or 1)
+    item_blocks = F.lit(-(-items.count() // ITEMS_TOGETHER) or 1)
+    if history is None:
+        asked = asked.withColumn("seen", F.array().cast("array<int>"))
+    else:
+        seen = history.groupBy("user_id").agg(F.collect_set(F.col("item_id").cast("int")).alias("seen"))
+        asked = asked.join(seen, "user_id", "left").withColumn("seen", F.coalesce("seen", F.array().cast("array<int>")))
+    user_block, item_block = F.pmod(F.xxhash64("user_id"), user_blocks), F.pmod(F.xxhash64("item_id"), item_blocks)
+    asked = asked.select("*", user_block.alias("user_block"), F.explode(F.sequence(F.lit(0), item_blocks - 1)).alias("item_block"))
+    items = items.select("*", item_block.cast("int").alias("item_block"), F.explode(F.sequence(F.lit(0), user_blocks - 1)).alias("user_block"))
+    blocks = [F.col("user_block").cast("int"), F.col("item_block")]
+
+    def best(asked: pa.Table, items: pa.Table) -> pa.Table:
+        parts = [pa.table({"user_id": pa.array([], pa.int32()), "item_id": pa.array([], pa.int32()), "score": pa.array([], pa.float64())})]
+        if asked.num_rows and items.num_rows:
+            ids, y = items["item_id"].to_numpy(), _matrix(items["features"])
+            order = np.argsort(ids)
+            ids, y = ids[order], y[order]
+            for start in range(0, asked.num_rows, USERS_AT_ONCE):
+                part = asked.slice(start, USERS_AT_ONCE)
+                lists = part["seen"].combine_chunks()
+                rows = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+                places = np.searchsorted(ids, lists.flatten().to_numpy())
+                known = np.append(ids, -1)[places] == lists.flatten().to_numpy()
+                user, item, score = _best_pairs(_matrix(part["features"]), y, k, (rows[known], places[known]))
+                parts.append(pa.table({"user_id": part["user_id"].to_numpy()[user], "item_id": ids[item], "score": score}))
+        return pa.concat_tables(parts)
+
+    found = asked.groupBy(*blocks).cogroup(items.groupBy(*blocks)).applyInArrow(best, "user_id int, item_id int, score double")
+    order = Window.partitionBy("user_id").orderBy(F.desc("score"), F.asc("item_id"))
+    ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return ranked.select("user_id", "rank", "item_id", "score")
+
+
+def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The rows of a column of equally long float vectors."""
+    vectors = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1) if len(vectors) else np.empty((0, 0), np.float32)
+
+
+def _best_pairs(x: np.ndarray, y: np.ndarray, k: int, seen: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row of ``x``, row of ``y`` and dot product of the k best ``y`` of each ``x``, ties by the smaller row.
+
+    ``seen`` pairs of rows are left out. A matrix product in single precision
+    finds all pairs that its rounding allows among the best; these are then
+    scored exactly, so that equal vectors tie.
+    """
+    rough = x @ y.T
+    rough[seen] = -np.inf
+    rounding = 2 * x.shape[1] * np.finfo(np.float32).eps * np.linalg.norm(x, axis=1) * np.linalg.norm(y, axis=1).max()
+    least = np.partition(rough, max(0, len(y) - k), axis=1)[:, max(0, len(y) - k)] - rounding
+    user, item = np.nonzero((rough >= least[:, None]) & (rough > -np.inf))
+    score = np.empty(len(user))
+    for start in range(0, len(user), PAIRS_AT_ONCE):
+        part = slice(start, start + PAIRS_AT_ONCE)
+        score[part] = (x[user[part]].astype(float) * y[item[part]]).sum(axis=1)
+    order = np.lexsort((item, -score, user))
+    user, item, score = user[order], item[order], score[order]
+    place = np.arange(len(user)) - np.searchsorted(user, user)
+    return user[place < k], item[place < k], score[place < k]
 
 
 def solved_users(
