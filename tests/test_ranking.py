@@ -88,6 +88,13 @@ def test_vectors_of_new_users_minimize_the_objective(spark):
         assert np.abs(gradient(found[user])).max() < 1e-4 < np.abs(gradient(found[user] + 0.01)).max()
 
 
+def test_users_are_solved_without_a_vector_per_watched_item(spark):
+    items = spark.createDataFrame([(i, [1.0, float(i)]) for i in range(9)], "id int, features array<float>")
+    rows = spark.createDataFrame([(u, i, 1.0) for u in range(3) for i in range(9)], "user_id int, item_id int, weight double")
+    plan = recommend.solved_users(rows, items)._jdf.queryExecution().analyzed().toString()
+    assert "collect_list" not in plan  # histories gathered with their items' vectors are rank times as large
+
+
 def test_solved_vectors_agree_with_the_fitted_model(spark, sf0001):
     snap = recommender.load_snapshot(spark, sf0001)
     model = recommend.als_train(snap.train, rank=5, iterations=30, reg=0.1)

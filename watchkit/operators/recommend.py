@@ -24,6 +24,8 @@ from watchkit.runtime import work_path
 USERS_TOGETHER, ITEMS_TOGETHER = 20_000, 20_000
 #: Users whose scores a task holds at a time, and pairs that it scores exactly at a time.
 USERS_AT_ONCE, PAIRS_AT_ONCE = 200, 50_000
+#: User-item pairs of the users that one task solves, and systems that it solves at a time.
+PAIRS_TOGETHER, SOLVED_AT_ONCE = 500_000, 200
 
 
 def pair_weights(interactions: DataFrame) -> DataFrame:
@@ -205,43 +207,89 @@ def solved_users(
     summed weights r: the sum over all items of ``(1 + alpha |r|) (p - x.y)^2``,
     where p is 1 if r is positive and else 0, plus ``reg |x|^2`` times the number
     of items with positive r. Items without factors are ignored, and users who
-    have no others get no vector. A user's items, at most as many as one history
-    holds, are gathered in item order, so equal histories give equal vectors.
+    have no others get no vector. Users are solved in blocks, and each block is
+    sent every item it needs once. A user's items are read in item order, so
+    equal histories give equal vectors.
     """
-    factors = item_factors.select(F.col("id").alias("item_id"), F.col("features").cast("array<double>").alias("y"))
-    rank = factors.select(F.size("y")).first()
-    if rank is None:
+    first = item_factors.select(F.size("features")).first()
+    if first is None:
         return interactions.sparkSession.createDataFrame([], "id int, features array<float>")
-    size = rank[0]
+    histories, needed = _history_blocks(_stored(pair_weights(interactions), "pairs"))
+    return _solved_blocks(histories, needed, item_factors, first[0], reg, alpha)
+
+
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    """The rows as written once to the shared checkpoint folder, so that later steps read them."""
+    path = work_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _history_blocks(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``id, block, watched``, one row per user with the items in order, and the distinct ``block, item_id``."""
+    slots = pairs.sparkSession.sparkContext.defaultParallelism
+    blocks = max(3 * slots, -(-pairs.count() // PAIRS_TOGETHER))
+    block = F.pmod(F.xxhash64("user_id"), F.lit(blocks)).cast("int").alias("block")
+    item = F.struct(F.col("item_id").cast("int").alias("item_id"), F.col("weight").cast("double").alias("weight"))
+    watched = pairs.groupBy("user_id").agg(F.array_sort(F.collect_list(item)).alias("watched"))
+    histories = _stored(watched.select(F.col("user_id").cast("int").alias("id"), block, "watched"), "histories")
+    return histories, _stored(pairs.select(block, F.col("item_id").cast("int").alias("item_id")).distinct(), "needed_items")
+
+
+def _squares(vectors: DataFrame, size: int) -> np.ndarray:
+    """The sum of ``y y'`` over all vectors: one matrix per task, added in a fixed order so that it is repeatable."""
 
     def squares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((size, size))
         for batch in batches:
-            y = batch.column("y").flatten().to_numpy().reshape(-1, size)
-            total += y.T @ y
+            if batch.num_rows:
+                y = _matrix(batch.column("features")).astype(float)
+                total += y.T @ y
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["total"])
 
-    # One matrix per task, in a fixed order so that the sum is repeatable.
-    parts = factors.select("y").mapInArrow(squares, "total binary").collect()
-    everything = sum(np.frombuffer(part) for part in sorted(p[0] for p in parts)).reshape(size, size)
-
-    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for watched in batch.column("watched"):
-                r = watched.values.field("weight").to_numpy(zero_copy_only=False)
-                y = watched.values.field("y").flatten().to_numpy().reshape(-1, size)
-                extra, liked = alpha * np.abs(r), r > 0
-                left = everything + (y.T * extra) @ y + reg * liked.sum() * np.eye(size)
-                right = ((1 + extra) * liked) @ y
-                found.append(np.linalg.lstsq(left, right)[0] if not liked.any() else np.linalg.solve(left, right))
-            features = pa.array([x.astype(np.float32) for x in found], pa.list_(pa.float32()))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), features], ["id", "features"])
-
-    watched = pair_weights(interactions).join(factors, "item_id").groupBy("user_id").agg(
-        F.array_sort(F.collect_list(F.struct("item_id", "weight", "y"))).alias("watched")
-    )
-    return watched.select(F.col("user_id").cast("int").alias("id"), "watched").mapInArrow(solve, "id int, features array<float>")
+    parts = vectors.select(F.col("features").cast("array<float>").alias("features")).mapInArrow(squares, "total binary").collect()
+    return sum((np.frombuffer(part) for part in sorted(p[0] for p in parts)), np.zeros(size * size)).reshape(size, size)
+
+
+def _solve(left: np.ndarray, right: np.ndarray, liked: np.ndarray, reg: float) -> np.ndarray:
+    """Solve one regularized system per row; a vector without anything liked is zero."""
+    diagonal = np.arange(left.shape[1])
+    left[liked == 0] = np.eye(left.shape[1])
+    left[:, diagonal, diagonal] += reg * liked[:, None]
+    return np.linalg.solve(left, right[:, :, None])[:, :, 0]
+
+
+def _solved_blocks(histories: DataFrame, needed: DataFrame, item_factors: DataFrame, size: int, reg: float, alpha: float) -> DataFrame:
+    """``id, features``: the users of each block solved from the items that the block needs."""
+    everything = _squares(item_factors, size)
+    factors = item_factors.select(F.col("id").cast("int").alias("item_id"), F.col("features").cast("array<float>").alias("features"))
+
+    def solve(users: pa.Table, items: pa.Table) -> pa.Table:
+        users, items = users.sort_by("id"), items.sort_by("item_id")
+        ids, watched = items["item_id"].to_numpy(), users["watched"].combine_chunks()
+        user = np.repeat(np.arange(len(watched)), watched.value_lengths().to_numpy())
+        item, weight = (watched.flatten().field(i).to_numpy() for i in (0, 1))
+        place = np.searchsorted(ids, item)
+        known = np.append(ids, -1)[place] == item
+        user, place, weight = user[known], place[known], weight[known]
+        kept, starts = np.unique(user, return_index=True)
+        ends, found = np.append(starts[1:], len(user)), [np.empty((0, size))]
+        y = _matrix(items["features"]).astype(float) if len(kept) else None
+        for first in range(0, len(kept), SOLVED_AT_ONCE):
+            some = range(first, min(first + SOLVED_AT_ONCE, len(kept)))
+            left, right, liked = np.tile(everything, (len(some), 1, 1)), np.empty((len(some), size)), np.empty(len(some))
+            for n, i in enumerate(some):
+                own, r = y[place[starts[i] : ends[i]]], weight[starts[i] : ends[i]]
+                extra = alpha * np.abs(r)
+                left[n] += (own.T * extra) @ own
+                right[n], liked[n] = ((1 + extra) * (r > 0)) @ own, (r > 0).sum()
+            found.append(_solve(left, right, liked, reg))
+        x = np.concatenate(found).astype(np.float32)
+        vectors = pa.ListArray.from_arrays(np.arange(len(x) + 1, dtype=np.int32) * size, x.ravel())
+        return pa.table({"id": users["id"].take(pa.array(kept)), "features": vectors})
+
+    sent = needed.join(factors, "item_id")
+    return histories.groupBy("block").cogroup(sent.groupBy("block")).applyInArrow(solve, "id int, features array<float>")
 
 
 def with_users(model: ALSModel, user_factors: DataFrame) -> ALSModel:
