@@ -389,6 +389,13 @@ def test_nearest_centre_and_ties(spark):
     assert clusters[6] == 1  # equally far from centres 1, 2 and 3: the lowest number wins
 
 
+def test_cluster_sums_follow_the_nearest_centre(spark):
+    # Made-up points: one as far from all centres, two in the second cluster, none in the third.
+    points = spark.createDataFrame([(1.0, 0.0), (2.0, 0.0), (2.0, -1.0), (0.0, 0.5)], "_x0 double, _x1 double").repartition(3)
+    found = learn.cluster_sums(points, [[0.0, 0.0], [2.0, 0.0], [1.0, 1.0]]).orderBy("cluster").collect()
+    assert [tuple(r) for r in found] == [(1, 2, 1.0, 0.5), (2, 2, 4.0, -1.0)]
+
+
 def test_strict_ratings_fail_under_count(spark):
     lines = spark.createDataFrame([("1,2,3",), ("bad",), ("4,5,6",)], "line string")
     with pytest.raises(Exception, match="invalid rating line"):

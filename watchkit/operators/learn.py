@@ -1,8 +1,7 @@
 """Full-batch logistic regression and Lloyd's k-means as Spark aggregations.
 
 Each training round is one aggregation over the points: the current model
-(10 weights, or k centres of 10 coordinates) is inlined into the expressions
-as constants, every task folds its points into partial sums, and only the
+(10 weights, or k centres of 10 coordinates) travels with the tasks, every task folds its points into partial sums, and only the
 new model (a few dozen numbers) returns to the driver. The points are
 persisted once and reread each round, so plans do not grow with the rounds.
 """
@@ -10,8 +9,10 @@ persisted once and reread each round, so plans do not grow with the rounds.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -142,6 +143,29 @@ def kmeans_assign(points: DataFrame, centers: Sequence[Sequence[float]], id_col:
     return nearest_center_columns(coords, centers, dims).select(id_col, "cluster", "distance")
 
 
+def cluster_sums(coords: DataFrame, centers: Sequence[Sequence[float]]) -> DataFrame:
+    """``cluster, _n, s0, s1, ..``: number and coordinate sums of the points nearest to each centre.
+
+    Assigns as :func:`nearest_center_columns` does, a batch of points at a time.
+    Nothing is compiled for new centres, so rounds of a training loop cost the
+    same however many there are.
+    """
+    names = ["_n", *(f"s{i}" for i in range(len(coords.columns)))]
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros((len(names), len(centers)))
+        for batch in batches:
+            xs = [column.to_numpy(zero_copy_only=False) for column in batch.columns]
+            distances = np.array([sum((x - v) * (x - v) for x, v in zip(xs, center)) for center in centers])
+            nearest = np.where(np.isnan(distances), np.inf, distances).argmin(axis=0)
+            totals += [np.bincount(nearest, x, len(centers)) for x in (np.ones(len(nearest)), *xs)]
+        found = np.flatnonzero(totals[0])
+        yield pa.RecordBatch.from_arrays([pa.array(found + 1, pa.int32()), *map(pa.array, totals[:, found])], ["cluster", *names])
+
+    parts = coords.mapInArrow(add_up, "cluster int, " + ", ".join(f"{name} double" for name in names))
+    return parts.groupBy("cluster").agg(*(F.sum(name).alias(name) for name in names))
+
+
 def kmeans_train(
     points: DataFrame,
     k: int = 10,
@@ -157,7 +181,7 @@ def kmeans_train(
     centre to the mean of its points; a centre with no points stays. Stops
     after the first round whose summed squared centre movement is at most
     ``tolerance``, or after ``max_rounds``. A dense cluster costs nothing
-    extra: each task pre-aggregates its points per cluster before the
+    extra: each task adds up its points per cluster before the
     shuffle, so a hot cluster sends one partial sum per task.
     """
     cached = _cache_spread(coordinate_columns(points, dims, keep=[id_col]))
@@ -168,10 +192,7 @@ def kmeans_train(
         rounds = 0
         while rounds < max_rounds:
             rounds += 1
-            assigned = nearest_center_columns(cached, centers, dims)
-            sums = assigned.groupBy("cluster").agg(
-                F.count(F.lit(1)).alias("_n"), *[F.sum(x).alias(f"s{i}") for i, x in enumerate(xs)]
-            ).collect()
+            sums = cluster_sums(cached.select(*xs), centers).collect()
             new = [list(c) for c in centers]
             for r in sums:
                 c = int(r["cluster"]) - 1
