@@ -6,7 +6,7 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.ml.recommendation import ALSModel
+from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import functions as F
 
 from watchkit.operators import ranking, recommend
@@ -105,6 +105,31 @@ def test_solved_vectors_agree_with_the_fitted_model(spark, sf0001):
     assert np.median(far) < 0.01  # the fit solved its users one half-round before its last items
 
 
+def test_rounds_in_blocks_give_the_vectors_of_mllib(spark):
+    # Made-up histories: lengths from 1 to 30 on both sides of the rank, and some weights that are not positive.
+    draw = np.random.default_rng(5)
+    rows = [(u, int(i), float(draw.integers(-1, 5))) for u in range(60) for i in draw.permutation(40)[: 1 + u % 30]]
+    pairs = spark.createDataFrame(rows, "user_id int, item_id int, weight double")
+    ours = recommend.als_train(pairs, rank=8, iterations=3, reg=0.1, alpha=2.0, seed=3, user_blocks=3, item_blocks=2)
+    als = ALS(rank=8, maxIter=3, regParam=0.1, alpha=2.0, implicitPrefs=True, userCol="user_id", itemCol="item_id", ratingCol="weight", seed=3)
+    theirs = als.setParams(numUserBlocks=3, numItemBlocks=2).fit(pairs.repartition(1))
+    score = lambda model: {(u.id, i.id): np.dot(u.features, i.features) for u in model.userFactors.collect() for i in model.itemFactors.collect()}
+    found, expected = score(ours), score(theirs)
+    assert found.keys() == expected.keys()
+    assert max(abs(found[p] - expected[p]) for p in expected) < 1e-3
+
+
+def test_best_pairs_among_more_items_than_groups():
+    draw = np.random.default_rng(4)
+    x, y = draw.normal(size=(5, 3)).astype(np.float32), draw.normal(size=(1300, 3)).astype(np.float32)
+    y[600:650] = y[7]  # equal vectors go by the smaller row
+    user, item, _ = recommend._best_pairs(x, y, 60, (np.array([0, 0]), np.array([7, 9])))
+    for u in range(5):
+        exact = (x[u].astype(float) * y).sum(axis=1)
+        exact[[7, 9] if u == 0 else []] = -np.inf
+        assert item[user == u].tolist() == np.lexsort((np.arange(1300), -exact))[:60].tolist()
+
+
 def test_next_date_serves_unseen_named_items(spark, sf0001):
     found = recommender.next_date_recommendations(spark, sf0001)
     assert found.columns == ["user_id", "imei", "rank", "item_id", "name", "score"]
