@@ -43,6 +43,17 @@ def test_toxicity_of_held_out_documents(spark, data_root, odd_docs):
     assert toxicity.with_toxicity(odd_docs, model).where("toxicity between 0 and 1").count() == odd_docs.count()
 
 
+def test_toxicity_is_learned_from_every_labelled_document(spark):
+    # Made-up insults: each occurs in few of many toxic texts, so any sample of them would miss some.
+    words = ["".join(chr(97 + (i // 26**k + 7 * k) % 26) for k in range(3)) + "grumph" for i in range(180)]
+    texts = [(i, f"you {words[i % 180]} there", 1) for i in range(9000)] + [(i, "you are welcome there", 0) for i in range(9000, 18000)]
+    rows = spark.createDataFrame(texts, "doc_id long, text string, toxic int")
+    spelling = toxicity.fit_spelling(rows)
+    assert spelling.trigrams["elc"] == 9000
+    found = toxicity.telling_beginnings(rows, spelling, 9000, 9000, 1000)
+    assert {w + " " for w in words} <= set(found)
+
+
 def test_disguised_words_are_restored():
     spelling = toxicity.SpellingModel(Counter({"loser": 5, "hello": 9, "there": 9}))  # made-up disguises follow
     assert [spelling.restore(w) for w in ("l0s3r", "looooser", "l.o.s.e.r", "hello")] == ["loser", "loser", "loser", "hello"]

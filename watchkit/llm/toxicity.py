@@ -15,11 +15,15 @@ from collections.abc import Iterator
 from itertools import chain, groupby
 from os.path import commonprefix
 
-import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from watchkit.llm.membership import matching
+from watchkit.llm.storage import merged_parts, stored
 from watchkit.runtime import read_table
 
 #: Letters that each look-alike character may stand for.
@@ -38,19 +42,31 @@ SPACED_LETTERS = 4
 BEGINNINGS = range(4, 10)
 #: Words whose features a worker remembers at most.
 REMEMBERED_WORDS = 1_000_000
+#: Words whose beginnings a worker remembers at most while features are counted.
+REMEMBERED_BEGINNINGS = 100_000
+
+
+def trigram_counts(words: Counter) -> Counter:
+    """How often three characters follow each other in words of letters only, with the blanks around them."""
+    trigrams = Counter()
+    for word, n in words.items():
+        if word.isalpha():
+            padded = f"  {word} "
+            for i in range(len(padded) - 2):
+                trigrams[padded[i : i + 3]] += n
+    return trigrams
 
 
 class SpellingModel:
     """A character trigram model of plain words."""
 
     def __init__(self, words: Counter):
-        self.trigrams, self.pairs = Counter(), Counter()
-        for word, n in words.items():
-            if word.isalpha():
-                padded = f"  {word} "
-                for i in range(len(padded) - 2):
-                    self.trigrams[padded[i : i + 3]] += n
-                    self.pairs[padded[i : i + 2]] += n
+        self.learn(trigram_counts(words))
+
+    def learn(self, trigrams: Counter) -> None:
+        self.trigrams, self.pairs = trigrams, Counter()
+        for letters, n in trigrams.items():
+            self.pairs[letters[:2]] += n
 
     def cost(self, before: str, letter: str) -> float:
         return -math.log((self.trigrams[before + letter] + 0.05) / (self.pairs[before] + 5))
@@ -86,6 +102,10 @@ class SpellingModel:
                 paths = {before: (total, text[len(settled[-1]) :]) for before, (total, text) in paths.items()}
         return "".join(settled) + min((total + self.cost(before, " "), text) for before, (total, text) in paths.items())[1]
 
+    def plain(self, word: str) -> str:
+        """A word as in a text, restored without the marks around it unless it is plain."""
+        return word if word.isalpha() and not STRETCHED.search(word) else self.restore(EDGE.sub("", word) or word)
+
 
 def plain_words(text: str) -> list[str]:
     """Lower-case words, with spaced-out words joined."""
@@ -116,37 +136,15 @@ class ToxicityModel(dict):
     As a mapping it gives the feature numbers of a word, worked out once.
     """
 
-    def __init__(self, texts: list[str], labels: np.ndarray, weights: np.ndarray, features: int = 300):
+    def __init__(self, spelling: SpellingModel, features: list[str]):
         super().__init__()
-        documents = [Counter(plain_words(t)) for t in texts]
-        self.spelling = SpellingModel(sum_counts(documents))
-        restored = {w: self.restored(w) for words in documents for w in words}
-        toxic, other = Counter(), Counter()
-        for words, label in zip(documents, labels):
-            (toxic if label else other).update({f for word in words for f in beginnings(restored[word])})
-        n_toxic, n_other = max(1, int(labels.sum())), max(1, int((1 - labels).sum()))
-        gain = {f: n / n_toxic - other[f] / n_other for f, n in toxic.items() if n >= 5}
-        told = {}  # of beginnings found in equally many texts, only the longest
-        for f in sorted(gain, key=len):
-            told[toxic[f], other[f], f[:4]] = f
-        self.index = {f: i for i, f in enumerate(sorted(told.values(), key=lambda f: (-gain[f], f))[:features])}
-        self.first_letters = {f[:4] for f in self.index}
-        x = np.zeros((len(texts), len(self.index) + 1))
-        x[:, -1] = 1
-        for row, words in enumerate(documents):
-            found = Counter()
-            for word, n in words.items():
-                for f in self.index.keys() & set(beginnings(restored[word])):
-                    found[f] += n
-            for f, n in found.items():
-                x[row, self.index[f]] = 1 + math.log(n)
-        self.coefficients = fit_logistic(x, labels, weights).tolist()
-
-    def restored(self, word: str) -> str:
-        return word if word.isalpha() and not STRETCHED.search(word) else self.spelling.restore(EDGE.sub("", word) or word)
+        self.spelling = spelling
+        self.index = {f: i for i, f in enumerate(features)}
+        self.first_letters = {f[:4] for f in features}
+        self.coefficients = [0.0] * (len(features) + 1)
 
     def __missing__(self, word: str) -> tuple[int, ...]:
-        plain = self.restored(word) + " "
+        plain = self.spelling.plain(word) + " "
         found = ()
         if plain[:4] in self.first_letters:
             found = tuple({self.index[f] for f in beginnings(plain[:-1]) if f in self.index})
@@ -157,10 +155,14 @@ class ToxicityModel(dict):
     def __reduce__(self):
         return restored_model, (self.__dict__,)
 
-    def score(self, text: str | None) -> float:
-        """Probability that a text is toxic; a null text counts as empty."""
+    def values(self, text: str | None) -> dict[int, float]:
+        """The features found in a text, by number; a null text counts as empty."""
         counts = Counter(chain.from_iterable(filter(None, map(self.__getitem__, plain_words(text or "")))))
-        z = self.coefficients[-1] + sum(self.coefficients[i] * (1 + math.log(n)) for i, n in counts.items())
+        return {i: 1 + math.log(n) for i, n in counts.items()}
+
+    def score(self, text: str | None) -> float:
+        """Probability that a text is toxic."""
+        z = self.coefficients[-1] + sum(self.coefficients[i] * x for i, x in self.values(text).items())
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, z))))
 
 
@@ -171,50 +173,84 @@ def restored_model(state: dict) -> ToxicityModel:
     return model
 
 
-def sum_counts(documents: list[Counter]) -> Counter:
-    total = Counter()
-    for words in documents:
-        total.update(words)
-    return total
+def in_training(doc_id: str = "doc_id") -> F.Column:
+    """Rows that may be learned from: the checksum of the id leaves one in four held out."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 != 2
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, weights: np.ndarray, penalty: float = 1.0) -> np.ndarray:
-    """Weighted logistic regression with an L2 penalty, by Newton steps; the last column is the constant."""
-    beta, ridge = np.zeros(x.shape[1]), np.diag([penalty] * (x.shape[1] - 1) + [1e-6])
-    for _ in range(25):
-        p = 1 / (1 + np.exp(-np.clip(x @ beta, -30, 30)))
-        curve = weights * np.maximum(p * (1 - p), 1e-6)
-        step = np.linalg.solve((x.T * curve) @ x + ridge, x.T @ (weights * (y - p)) - ridge @ beta)
-        beta += step
-        if np.abs(step).max() < 1e-6:
-            break
-    return beta
+def fit_spelling(texts: DataFrame) -> SpellingModel:
+    """The spelling model of all words in ``text``; only counts of trigrams reach the driver."""
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in merged_parts(batches):
+            words = Counter()
+            for text in batch.column("text").to_pylist():
+                words.update(plain_words(text))
+            found = trigram_counts(words)
+            yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], ["letters", "n"])
 
-def in_training(doc_id: str = "doc_id") -> F.Column:
-    """Rows that may be learned from: the checksum of the id leaves one in four held out."""
-    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 != 2
+    counts = texts.select("text").mapInArrow(count, "letters string, n long").groupBy("letters").agg(F.sum("n").alias("n")).toPandas()
+    spelling = SpellingModel(Counter())
+    spelling.learn(Counter(dict(zip(counts["letters"], counts["n"].tolist()))))
+    return spelling
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, rows_per_label: int = 4000) -> ToxicityModel:
-    """Fit the model on at most ``rows_per_label`` toxic and as many clean training documents.
+def telling_beginnings(texts: DataFrame, spelling: SpellingModel, n_toxic: int, n_other: int, features: int = 300) -> list[str]:
+    """The beginnings of restored words whose share of ``toxic`` texts exceeds that of others most.
 
-    The sample takes the documents with the smallest hash of their id; each
-    label's rows weigh as much as all its training rows do. Rows without a
-    label, text or id are not learned from.
+    Of beginnings found in equally many texts of both kinds only the longest counts.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(spelling)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[str, tuple[str, ...]] = {}
+        for batch in merged_parts(batches):
+            found = Counter(), Counter()
+            for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
+                own = set()
+                for word in set(plain_words(text)):
+                    if word not in known:
+                        if len(known) >= REMEMBERED_BEGINNINGS:
+                            known.clear()
+                        known[word] = tuple(beginnings(shared.value.plain(word)))
+                    own.update(known[word])
+                found[toxic].update(own)
+            names = list(found[0].keys() | found[1].keys())
+            counts = [pa.array([side[f] for f in names], pa.int64()) for side in found]
+            yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), *counts], ["feature", "other", "toxic"])
+
+    counted = texts.select("text", "toxic").mapInArrow(count, "feature string, other long, toxic long").groupBy("feature")
+    counted = counted.agg(F.sum("other").alias("other"), F.sum("toxic").alias("toxic")).where("toxic >= 5")
+    longest = F.max_by("feature", F.struct(F.length("feature"), "feature")).alias("feature")
+    told = counted.groupBy("toxic", "other", F.substring("feature", 1, 4)).agg(longest)
+    gain = F.col("toxic") / max(1, n_toxic) - F.col("other") / max(1, n_other)
+    return [r["feature"] for r in told.orderBy(gain.desc(), "feature").limit(features).collect()]
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Fit the model on all labelled training documents.
+
+    Spelling, features and the regression are counted or fitted where the texts
+    are; the driver gets the model only. Rows without a label, text or id are not
+    learned from.
     """
     known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where(
         F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & in_training()
     )
-    totals = {r["toxic"]: r["n"] for r in known.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
-    samples = [known.where(F.col("toxic") == t).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows_per_label) for t in (0, 1)]
-    chosen = samples[0].union(samples[1]).dropDuplicates(["doc_id"])
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where("text is not null").toPandas()
-    rows = rows.sort_values(["doc_id", "text"])
-    y = rows["toxic"].to_numpy(float)
-    share = {t: totals.get(t, 0) / max(1, (y == t).sum()) for t in (0, 1)}
-    weights = np.where(y == 1, share[1], share[0])
-    return ToxicityModel(rows["text"].tolist(), y, weights * len(y) / max(1e-9, weights.sum()))
+    known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    texts = stored(matching(docs.select("doc_id", "text").where("text is not null"), known).select("text", "toxic"), "labelled_texts")
+    totals = {r["toxic"]: r["n"] for r in texts.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
+    spelling = fit_spelling(texts)
+    model = ToxicityModel(spelling, telling_beginnings(texts, spelling, totals.get(1, 0), totals.get(0, 0)))
+    if not totals:
+        return model
+    shared, size = docs.sparkSession.sparkContext.broadcast(model), max(1, len(model.index))
+    vector = F.udf(lambda text: Vectors.sparse(size, shared.value.values(text)), VectorUDT())
+    rows = stored(texts.select(F.col("toxic").cast("double").alias("label"), vector("text").alias("features")), "toxicity_features")
+    # The penalty is that of one row, whatever the number of rows.
+    fitted = LogisticRegression(regParam=1 / sum(totals.values()), standardization=False).fit(rows)
+    model.coefficients = [*fitted.coefficients.toArray().tolist(), fitted.intercept]
+    return model
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "toxicity") -> DataFrame:
