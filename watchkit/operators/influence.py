@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +32,10 @@ def influence(links: DataFrame, follow: float = 0.85, precision: float = 0.001)
         return nodes.select("id", F.lit(0.0).alias("score"))
     shares = links.join(given.select("a", "total", groups), "a").select(
         "a", F.pmod(F.xxhash64("b"), "groups").cast("int").alias("group"), "b", (F.col("weight") / F.col("total")).alias("share")
-    ).checkpoint()
+    )
+    # The links stay where they are, in the order of the join; a round moves scores only.
+    parts = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = shares.repartition(parts, "a", "group").sortWithinPartitions("a", "group").persist(StorageLevel.MEMORY_AND_DISK)
 
     at_random = (1 - follow) / n
     scores = nodes.select("*", F.lit(1 / n).alias("score"))
@@ -46,4 +50,5 @@ def influence(links: DataFrame, follow: float = 0.85, precision: float = 0.001)
         most, rest = scores.agg(F.max("change"), resting).first()
         rest = rest or 0.0
         if most <= precision * at_random:
+            shares.unpersist()
             return scores.select("id", "score")
