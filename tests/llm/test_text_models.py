@@ -5,10 +5,12 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from zlib import crc32
 
 from pyspark.sql import functions as F
 
 from watchkit.llm import decontamination, language, toxicity, word_model
+from watchkit.llm.membership import possible
 
 
 def test_language_of_held_out_documents(spark, sf001, odd_docs, no_docs):
@@ -128,3 +130,12 @@ def test_restaurants_start_from_exact_totals(spark):
     after = lambda end: totals[:, (ord(end[0]) << 8) + ord(end[1])].tolist()
     assert (after("at"), after("og"), after("\0\0")) == ([10, 1], [10, 2], [5, 1])
     assert totals[:, word_model.ROOT].tolist() == [4, 3]
+
+
+def test_only_beginnings_of_several_toxic_texts_are_named(spark):
+    # Made-up insults: five toxic texts share one of them, the other words occur once or in harmless texts.
+    texts = [(f"blargface {'xyz'[i % 3]}once{i}", 1) for i in range(5)] + [(f"harmless word{i}", 0) for i in range(9)]
+    rows = spark.createDataFrame(texts, "text string, toxic int")
+    common = toxicity.common_beginnings(rows, spark.sparkContext.broadcast(toxicity.fit_spelling(rows)))
+    assert possible(common.value, crc32(b"blargface ")) and possible(common.value, crc32(b"blar"))
+    assert not any(possible(common.value, crc32(w)) for w in (b"xonce0 ", b"harmless ", b"harm"))

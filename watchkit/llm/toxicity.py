@@ -14,15 +14,17 @@ from collections import Counter
 from collections.abc import Iterator
 from itertools import chain, groupby
 from os.path import commonprefix
+from zlib import crc32
 
-import pandas as pd
+import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchkit.llm.membership import matching
+from watchkit.llm.membership import key_filter, matching, possible
 from watchkit.llm.storage import merged_parts, stored
 from watchkit.runtime import read_table
 
@@ -41,9 +43,11 @@ SETTLED_EVERY = 64
 SPACED_LETTERS = 4
 BEGINNINGS = range(4, 10)
 #: Words whose features a worker remembers at most.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 100_000
 #: Words whose beginnings a worker remembers at most while features are counted.
 REMEMBERED_BEGINNINGS = 100_000
+#: Toxic texts that must share a beginning before it can be a feature.
+LEAST_TOXIC = 5
 
 
 def trigram_counts(words: Counter) -> Counter:
@@ -184,8 +188,8 @@ def fit_spelling(texts: DataFrame) -> SpellingModel:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in merged_parts(batches):
             words = Counter()
-            for text in batch.column("text").to_pylist():
-                words.update(plain_words(text))
+            for text in batch.column("text"):
+                words.update(plain_words(text.as_py()))
             found = trigram_counts(words)
             yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], ["letters", "n"])
 
@@ -195,24 +199,46 @@ def fit_spelling(texts: DataFrame) -> SpellingModel:
     return spelling
 
 
+def common_beginnings(texts: DataFrame, spelling: Broadcast) -> Broadcast:
+    """A filter of the beginnings, by checksum, that at least ``LEAST_TOXIC`` toxic texts share.
+
+    Most words occur once, so only numbers are counted here; names and the other
+    texts are looked at for the few beginnings that pass.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in merged_parts(batches):
+            found = [np.empty(0, np.int64)]
+            for text in batch.column("text"):
+                own = {crc32(b.encode()) for word in set(plain_words(text.as_py())) for b in beginnings(spelling.value.plain(word))}
+                found.append(np.fromiter(own, np.int64, len(own)))
+            keys, n = np.unique(np.concatenate(found), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n.astype(np.int64))], ["key", "n"])
+
+    counted = texts.where("toxic = 1").select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    return key_filter(counted.where(F.col("n") >= LEAST_TOXIC).select("key"))
+
+
 def telling_beginnings(texts: DataFrame, spelling: SpellingModel, n_toxic: int, n_other: int, features: int = 300) -> list[str]:
     """The beginnings of restored words whose share of ``toxic`` texts exceeds that of others most.
 
     Of beginnings found in equally many texts of both kinds only the longest counts.
     """
     shared = texts.sparkSession.sparkContext.broadcast(spelling)
+    common = common_beginnings(texts, shared)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, tuple[str, ...]] = {}
         for batch in merged_parts(batches):
             found = Counter(), Counter()
-            for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
+            for text, toxic in zip(batch.column("text"), batch.column("toxic").to_pylist()):
                 own = set()
-                for word in set(plain_words(text)):
+                for word in set(plain_words(text.as_py())):
                     if word not in known:
                         if len(known) >= REMEMBERED_BEGINNINGS:
                             known.clear()
-                        known[word] = tuple(beginnings(shared.value.plain(word)))
+                        plain = shared.value.plain(word)
+                        known[word] = tuple(b for b in beginnings(plain) if possible(common.value, crc32(b.encode())))
                     own.update(known[word])
                 found[toxic].update(own)
             names = list(found[0].keys() | found[1].keys())
@@ -220,7 +246,7 @@ def telling_beginnings(texts: DataFrame, spelling: SpellingModel, n_toxic: int,
             yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), *counts], ["feature", "other", "toxic"])
 
     counted = texts.select("text", "toxic").mapInArrow(count, "feature string, other long, toxic long").groupBy("feature")
-    counted = counted.agg(F.sum("other").alias("other"), F.sum("toxic").alias("toxic")).where("toxic >= 5")
+    counted = counted.agg(F.sum("other").alias("other"), F.sum("toxic").alias("toxic")).where(F.col("toxic") >= LEAST_TOXIC)
     longest = F.max_by("feature", F.struct(F.length("feature"), "feature")).alias("feature")
     told = counted.groupBy("toxic", "other", F.substring("feature", 1, 4)).agg(longest)
     gain = F.col("toxic") / max(1, n_toxic) - F.col("other") / max(1, n_other)
@@ -257,9 +283,9 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, column: str = "toxicity
     """Add each text's toxicity from 0 to 1; every row and column stays."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("double")
-    def toxicity(texts: pd.Series) -> pd.Series:
-        return pd.Series([shared.value.score(t) for t in texts], dtype=float)
+    @F.arrow_udf("double")
+    def toxicity(texts: pa.Array) -> pa.Array:
+        return pa.array([shared.value.score(t.as_py()) for t in texts], pa.float64())
 
     return docs.withColumn(column, toxicity(F.col("text")))
 
