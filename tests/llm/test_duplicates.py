@@ -3,7 +3,7 @@ from __future__ import annotations
 import random
 import re
 
-from watchkit.llm import repeats
+from watchkit.llm import repeats, similarity
 from watchkit.llm.repeats import cut_repeats, without_repeats
 from watchkit.llm.similarity import drop_similar, similar_groups
 
@@ -89,3 +89,12 @@ def test_groups_equal_brute_force(spark):
 def test_one_of_each_group_stays(odd_docs, no_docs):
     assert sorted(r.doc_id for r in drop_similar(odd_docs).collect()) == [0, 1, 2, 3, 4, 7, 8, 9, 10]
     assert similar_groups(no_docs).count() == 0
+
+
+def test_shortened_shingles_lose_no_link(spark, monkeypatch):
+    draw = random.Random(8)
+    words = [f"w{draw.randint(0, 10**6)}" for _ in range(400)]
+    texts = [" ".join(words[i : i + 40] + ([f"end{n}"] if n else [])) for i in range(0, 400, 40) for n in range(3)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    monkeypatch.setattr(similarity, "SHINGLE_BITS", 26)  # as few as the filter looks at
+    assert {r.doc_id: r.component_id for r in similar_groups(docs).collect()} == {i: i // 3 * 3 for i in range(30)}

@@ -29,6 +29,9 @@ WORDS = 5
 PERCENT = 75
 #: A shingle in more than one of so many documents is frequent and comes late in the index order.
 FREQUENT_ONE_IN = 1000
+#: Bits of a shingle, and of a set's id, that tell whether several sets are listed under a shingle. Shingles that
+#: agree in theirs only pass the filter needlessly, which looks at 26 bits; two sets agree once in 2.8e14 pairs.
+SHINGLE_BITS, SET_BITS = 40, 48
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
@@ -181,12 +184,14 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     texts = docs.where("doc_id is not null").select("text")
     shape = "shingle long, set_id long, rest long, n long, place long"
     entries = texts.mapInArrow(index_entries(shared, words, percent), shape)
-    several = entries.groupBy("shingle").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last")).where("first < last")
+    short, name = (F.col(c).bitwiseAND(F.lit((1 << n) - 1)) for c, n in (("shingle", SHINGLE_BITS), ("set_id", SET_BITS)))
+    listed = entries.select(short.alias("shingle"), name.alias("set_id")).groupBy("shingle")
+    several = listed.agg(F.min("set_id").alias("first"), F.max("set_id").alias("last")).where("first < last")
     entries = texts.mapInArrow(index_entries(shared, words, percent, key_filter(several.select("shingle"))), shape)
     lists = stored(entries.distinct(), "shingle_lists")
     hub = F.min_by("set_id", "place").alias("hub"), F.min_by("n", "place").alias("hub_n"), F.count("*").alias("sets")
     hubs = stored(lists.groupBy("shingle").agg(*hub).where("sets > 1"), "hubs")
-    met = lists.drop("place").join(hubs, "shingle").where("set_id <> hub")
+    met = stored(lists.drop("place").join(hubs, "shingle").where("set_id <> hub"), "met_hubs")
 
     # Sets of very different sizes are neither linked nor near.
     like_size = 100 * F.least("n", "hub_n") >= (2 * percent - 100) * F.greatest("n", "hub_n")
