@@ -177,3 +177,9 @@ def test_held_out_rows_do_not_influence_the_search(spark, sf0001, monkeypatch):
         assert (r.chosen, r.test_ndcg is not None) == (second[combination].chosen, r.chosen)
         assert r.validation_ndcg == pytest.approx(second[combination].validation_ndcg)
         assert not r.chosen or r.test_ndcg != second[combination].test_ndcg
+
+
+def test_a_snapshot_is_parsed_once(spark, sf0001):
+    snap = recommender.load_snapshot(spark, sf0001)
+    for rows in (snap.rows, snap.train, snap.test):
+        assert rows.inputFiles() and all("/snapshot_rows-" in f for f in rows.inputFiles())
