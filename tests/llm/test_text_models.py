@@ -9,7 +9,7 @@ from zlib import crc32
 
 from pyspark.sql import functions as F
 
-from watchkit.llm import decontamination, language, toxicity, word_model
+from watchkit.llm import decontamination, language, membership, toxicity, word_model
 from watchkit.llm.membership import possible
 
 
@@ -139,3 +139,13 @@ def test_only_beginnings_of_several_toxic_texts_are_named(spark):
     common = toxicity.common_beginnings(rows, spark.sparkContext.broadcast(toxicity.fit_spelling(rows)))
     assert possible(common.value, crc32(b"blargface ")) and possible(common.value, crc32(b"blar"))
     assert not any(possible(common.value, crc32(w)) for w in (b"xonce0 ", b"harmless ", b"harm"))
+
+
+def test_labels_are_joined_exactly(spark, monkeypatch):
+    docs = spark.createDataFrame([(i % 900 if i < 990 else None, f"text {i}") for i in range(1000)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 6 // 3) for i in range(0, 1200, 3)], "doc_id long, label int")
+    expected = sorted(map(tuple, docs.join(labels, "doc_id").collect()))
+    assert sorted(map(tuple, membership.labelled(docs, labels).collect())) == expected
+    assert membership.labelled(docs, labels.where("doc_id < 0")).count() == 0
+    monkeypatch.setattr(membership, "guessed_label", lambda *filters: F.lit(-1))  # leaves every document in doubt
+    assert sorted(map(tuple, membership.labelled(docs, labels).collect())) == expected

@@ -66,3 +66,30 @@ def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
     wanted = key_filter(keys.select(F.xxhash64("doc_id").alias("key")))
     doubtful = may_hold(wanted, F.xxhash64("doc_id"))
     return docs.where(~doubtful).unionByName(docs.where(doubtful).join(keys.select("doc_id"), "doc_id", "left_anti").select(docs.columns))
+
+
+def labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Inner join on ``doc_id`` with ``doc_id, label`` rows, one for each id, whose label is 0 or 1.
+
+    Filters of the ids with either label tell the label of nearly every document
+    where it is read. Only documents that they cannot settle are shuffled.
+    """
+    hashed = F.xxhash64("doc_id")
+    zero, one = (key_filter(labels.where(F.col("label") == n).select(hashed)) for n in (0, 1))
+    guess = guessed_label(zero, one, hashed)
+    mistaken = docs.select("doc_id", guess.alias("_guess")).where("_guess is not null").join(labels, "doc_id", "left_anti")
+    doubted = may_hold(key_filter(mistaken.select(hashed)), hashed)
+    guessed = docs.withColumn("_guess", guess).where("_guess is not null").withColumn("_doubted", doubted | (F.col("_guess") < 0))
+    settled = guessed.where("not _doubted").select(*docs.columns, F.col("_guess").alias("label"))
+    return settled.unionByName(guessed.where("_doubted").select(docs.columns).join(labels, "doc_id"))
+
+
+def guessed_label(zero: Broadcast, one: Broadcast, key: Column) -> Column:
+    """0 or 1 where only that filter may hold the hash ``key``, -1 where both may, null where neither does."""
+
+    @F.pandas_udf("int")
+    def guess(hashes: pd.Series) -> pd.Series:
+        held = possible(zero.value, hashes.to_numpy(np.int64)) + 2 * possible(one.value, hashes.to_numpy(np.int64))
+        return pd.Series(held).map({1: 0, 2: 1, 3: -1}).astype("Int32")
+
+    return guess(key)

@@ -24,7 +24,7 @@ from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from watchkit.llm.membership import key_filter, matching, possible
+from watchkit.llm.membership import key_filter, labelled, possible
 from watchkit.llm.storage import merged_parts, stored
 from watchkit.runtime import read_table
 
@@ -263,8 +263,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where(
         F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & in_training()
     )
-    known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    texts = stored(matching(docs.select("doc_id", "text").where("text is not null"), known).select("text", "toxic"), "labelled_texts")
+    known = stored(known.groupBy("doc_id").agg(F.max("toxic").alias("label")), "known_labels")
+    texts = labelled(docs.select("doc_id", "text").where("text is not null"), known)
+    texts = stored(texts.select("text", F.col("label").alias("toxic")), "labelled_texts")
     totals = {r["toxic"]: r["n"] for r in texts.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
     spelling = fit_spelling(texts)
     model = ToxicityModel(spelling, telling_beginnings(texts, spelling, totals.get(1, 0), totals.get(0, 0)))
