@@ -98,3 +98,12 @@ def test_shortened_shingles_lose_no_link(spark, monkeypatch):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     monkeypatch.setattr(similarity, "SHINGLE_BITS", 26)  # as few as the filter looks at
     assert {r.doc_id: r.component_id for r in similar_groups(docs).collect()} == {i: i // 3 * 3 for i in range(30)}
+
+
+def test_index_entries_are_shuffled_once(spark):
+    rows = [(1, 10, 5, 9, 3), (1, 11, 5, 8, 1), (1, 11, 5, 8, 1), (1, 12, 4, 7, 2), (2, 10, 5, 9, 3)]
+    entries = spark.createDataFrame(rows, "shingle long, set_id long, rest long, n long, place long")
+    met = similarity.met_hubs(entries)
+    assert sorted(map(tuple, met.collect())) == [(1, 10, 5, 9, 11, 8, 3), (1, 12, 4, 7, 11, 8, 3)]
+    assert met._jdf.queryExecution().sparkPlan().toString().count("Exchange") <= 1
+    assert met._jdf.queryExecution().executedPlan().initialPlan().toString().count("Exchange") == 1

@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from watchkit.llm.components import connected
@@ -116,6 +116,19 @@ def index_entries(frequent, words: int, percent: int, shared=None):
     return enter
 
 
+def met_hubs(entries: DataFrame) -> DataFrame:
+    """The entries of lists with several sets, but for the hub's own, each with its hub, the hub's size and the list's.
+
+    Entries are shuffled once, by shingle, which serves to drop copies, to choose
+    the hubs and to meet them.
+    """
+    lists, together = entries.repartition("shingle").distinct(), Window.partitionBy("shingle")
+    hub = F.min_by(F.struct("set_id", "n"), "place").over(together).alias("hub")
+    own = ["shingle", "set_id", "rest", "n"]
+    met = lists.select(*own, hub, F.count("*").over(together).alias("sets")).where("sets > 1 and set_id <> hub.set_id")
+    return met.select(*own, F.col("hub.set_id").alias("hub"), F.col("hub.n").alias("hub_n"), "sets")
+
+
 def different_shingles(a: Column, b: Column) -> Column:
     """A lower bound of how many shingles two sets do not share, from their signatures."""
 
@@ -188,10 +201,7 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     listed = entries.select(short.alias("shingle"), name.alias("set_id")).groupBy("shingle")
     several = listed.agg(F.min("set_id").alias("first"), F.max("set_id").alias("last")).where("first < last")
     entries = texts.mapInArrow(index_entries(shared, words, percent, key_filter(several.select("shingle"))), shape)
-    lists = stored(entries.distinct(), "shingle_lists")
-    hub = F.min_by("set_id", "place").alias("hub"), F.min_by("n", "place").alias("hub_n"), F.count("*").alias("sets")
-    hubs = stored(lists.groupBy("shingle").agg(*hub).where("sets > 1"), "hubs")
-    met = stored(lists.drop("place").join(hubs, "shingle").where("set_id <> hub"), "met_hubs")
+    met = stored(met_hubs(entries), "met_hubs")
 
     # Sets of very different sizes are neither linked nor near.
     like_size = 100 * F.least("n", "hub_n") >= (2 * percent - 100) * F.greatest("n", "hub_n")
