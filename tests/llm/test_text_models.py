@@ -7,10 +7,12 @@ import re
 from collections import Counter
 from zlib import crc32
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from watchkit.llm import decontamination, language, membership, toxicity, word_model
 from watchkit.llm.membership import possible
+from watchkit.llm.storage import MERGED_BYTES, bounded_batches
 
 
 def test_language_of_held_out_documents(spark, sf001, odd_docs, no_docs):
@@ -149,3 +151,14 @@ def test_labels_are_joined_exactly(spark, monkeypatch):
     assert membership.labelled(docs, labels.where("doc_id < 0")).count() == 0
     monkeypatch.setattr(membership, "guessed_label", lambda *filters: F.lit(-1))  # leaves every document in doubt
     assert sorted(map(tuple, membership.labelled(docs, labels).collect())) == expected
+
+
+def test_long_texts_reach_tasks_in_small_batches(spark):
+    docs = spark.range(0, 200, 1, 1).select(F.expr("repeat('long text ', 10000)").alias("text"))
+    bounded_batches(spark)
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], ["size"])
+
+    assert docs.mapInArrow(sizes, "size long").agg(F.max("size")).first()[0] <= MERGED_BYTES

@@ -22,7 +22,7 @@ from watchkit.llm.components import connected
 from watchkit.llm.hashing import mix
 from watchkit.llm.membership import key_filter, matching, possible, without
 from watchkit.llm.shingles import shingle_sets
-from watchkit.llm.storage import merged_parts, small_parts, stored
+from watchkit.llm.storage import bounded_batches, merged_parts, small_parts, stored
 from watchkit.runtime import read_table
 
 WORDS = 5
@@ -177,6 +177,7 @@ def similar_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     nothing and stay alone, as do rows whose ``doc_id`` is null.
     """
     spark = docs.sparkSession
+    bounded_batches(spark)
     docs = docs.select("doc_id", "text")
     shape = "doc_id long, n_shingles long, set_id long, signature array<long>, frequent long"
     rows = stored(docs.mapInArrow(set_profiles(words), shape), "shingle_profiles")

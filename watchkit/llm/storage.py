@@ -8,7 +8,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from watchkit.runtime import work_path
 
@@ -32,6 +32,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def bounded_batches(spark: SparkSession) -> None:
+    """Let Spark send texts to Python in batches of about the size of the parts that tasks work on.
+
+    By default a batch has up to 64 MB, which the executor and the Python worker
+    then hold at the same time. A limit set by the user stays.
+    """
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if key not in spark.conf.getAll:
+        spark.conf.set(key, str(MERGED_BYTES - MERGED_BYTES // 16))  # a batch ends with the row that passes the limit
+
+
 def small_parts(
     batches: Iterator[pa.RecordBatch], most_rows: int = PART_ROWS, most_bytes: int = PART_BYTES
 ) -> Iterator[pa.RecordBatch]:

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchkit.llm.membership import key_filter, labelled, possible
-from watchkit.llm.storage import merged_parts, stored
+from watchkit.llm.storage import bounded_batches, merged_parts, stored
 from watchkit.runtime import read_table
 
 #: Letters that each look-alike character may stand for.
@@ -260,6 +260,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     are; the driver gets the model only. Rows without a label, text or id are not
     learned from.
     """
+    bounded_batches(docs.sparkSession)
     known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where(
         F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & in_training()
     )
